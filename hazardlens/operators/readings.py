@@ -529,9 +529,11 @@ WITH log AS (
   WHERE region_code IS NOT NULL AND event_year IS NOT NULL AND month_no IS NOT NULL
   GROUP BY ALL),
 latest AS (
-  SELECT station_id, obs_year, month_no,
-    arg_max(event_count, (submitted_at, event_count)) AS event_count
-  FROM ({READINGS_CLEAN_SQL}) WHERE month_no IS NOT NULL GROUP BY ALL),
+  SELECT station_id, obs_year, month_no, event_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, obs_year, month_no
+      ORDER BY submitted_at DESC, event_count DESC NULLS LAST) AS rn
+    FROM ({READINGS_CLEAN_SQL}) WHERE month_no IS NOT NULL)
+  WHERE rn = 1),
 rec AS (
   SELECT s.region_code, l.obs_year AS year, l.month_no,
     coalesce(sum(l.event_count), 0)::BIGINT AS recorded_events
@@ -545,18 +547,14 @@ FROM log FULL JOIN rec ON log.region_code = rec.region_code AND log.year = rec.y
 
 CURRENT_READINGS_SQL = f"""
 SELECT station_id, obs_year, month_no, {MONTH_NAME_SQL.format(c='month_no')} AS month_name,
-  make_date(obs_year, month_no, 1) AS period,
-  arg_min(event_count, (-epoch_us(submitted_at), event_count, temperature, humidity,
-    wind_speed, rainfall)) AS event_count,
-  arg_min(temperature, (-epoch_us(submitted_at), event_count, temperature, humidity,
-    wind_speed, rainfall)) AS temperature,
-  arg_min(humidity, (-epoch_us(submitted_at), event_count, temperature, humidity,
-    wind_speed, rainfall)) AS humidity,
-  arg_min(wind_speed, (-epoch_us(submitted_at), event_count, temperature, humidity,
-    wind_speed, rainfall)) AS wind_speed,
-  arg_min(rainfall, (-epoch_us(submitted_at), event_count, temperature, humidity,
-    wind_speed, rainfall)) AS rainfall,
-  max(submitted_at) AS submitted_at, count(*)::BIGINT AS submissions
-FROM ({READINGS_CLEAN_SQL})
-WHERE month_no IS NOT NULL AND station_id IS NOT NULL AND obs_year IS NOT NULL
-GROUP BY station_id, obs_year, month_no"""
+  make_date(obs_year, month_no, 1) AS period, event_count, temperature, humidity,
+  wind_speed, rainfall, submitted_at, submissions
+FROM (
+  SELECT *, count(*) OVER w AS submissions,
+    row_number() OVER (w ORDER BY submitted_at DESC, event_count NULLS FIRST,
+      temperature NULLS FIRST, humidity NULLS FIRST, wind_speed NULLS FIRST,
+      rainfall NULLS FIRST) AS rn
+  FROM ({READINGS_CLEAN_SQL})
+  WHERE month_no IS NOT NULL AND station_id IS NOT NULL AND obs_year IS NOT NULL
+  WINDOW w AS (PARTITION BY station_id, obs_year, month_no))
+WHERE rn = 1"""
