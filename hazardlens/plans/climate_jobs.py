@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazardlens.operators import correlation as corr
 from hazardlens.operators import readings as rd
+from hazardlens.operators import ridge
 from hazardlens.plans import inputs
 
 
@@ -68,3 +70,54 @@ def log_measurement_agreement(spark: SparkSession, folder: str) -> DataFrame:
         inputs.readings(spark, folder),
         inputs.stations(spark, folder),
     )
+
+
+# ---- correlation and regression ----
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.correlation_matrix(inputs.readings(spark, folder))
+
+
+def correlation_pairwise(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.correlation_pairwise(inputs.readings(spark, folder))
+
+
+def correlation_cluster_order(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.correlation_cluster_order(inputs.readings(spark, folder))
+
+
+def strongest_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.strongest_predictor(inputs.readings(spark, folder))
+
+
+def trend_line(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.trend_line(inputs.readings(spark, folder))
+
+
+def trend_lines_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.trend_lines_by_station(inputs.readings(spark, folder))
+
+
+def correlation_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return corr.correlation_by_region(inputs.readings(spark, folder), inputs.stations(spark, folder))
+
+
+def ridge_fixed_penalty(spark: SparkSession, folder: str, lam: float = 1.0) -> DataFrame:
+    return ridge.ridge_fixed_penalty(inputs.readings(spark, folder), lam)
+
+
+def ridge_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return ridge.ridge_cross_validation(inputs.readings(spark, folder))
+
+
+def ridge_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    return ridge.ridge_coefficients(inputs.readings(spark, folder))
+
+
+def ridge_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return ridge.ridge_effects(inputs.readings(spark, folder))
+
+
+def ridge_by_region(spark: SparkSession, folder: str, lam: float = 1.0) -> DataFrame:
+    return ridge.ridge_by_region(inputs.readings(spark, folder), inputs.stations(spark, folder), lam)
