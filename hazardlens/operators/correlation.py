@@ -196,10 +196,12 @@ def trend_line(raw: DataFrame) -> DataFrame:
     # One row at most, so the broadcast has a fixed size.
     joined = rows_.crossJoin(F.broadcast(line.select("predictor", "slope", "intercept")))
     x = _value_of(F.col("predictor"))
+    # Current readings carry the cleaned month name instead of the raw spelling.
+    month = "month_raw" if "month_raw" in rows_.columns else F.col("month_name").alias("month_raw")
     return joined.select(
         "station_id",
         "obs_year",
-        "month_raw",
+        month,
         "submitted_at",
         "predictor",
         x.alias("x"),

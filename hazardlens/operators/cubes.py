@@ -21,18 +21,8 @@ from hazardlens.operators.events import (
 )
 
 
-def month_cube(
-    events: DataFrame,
-    year: int | None = None,
-    month: int | None = None,
-    category: str | None = None,
-) -> DataFrame:
-    """Events per (event_year, month_no, category); nulls form their own groups.
-
-    With no filters this is the month cube every month and category roll-up starts
-    from; with filters it is the dashboard's filtered cube.
-    """
-    keyed = apply_filters(with_event_keys(events), year, month, category)
+def month_cube_of(keyed: DataFrame) -> DataFrame:
+    """Group rows that already carry event_year, month_no and category."""
     return (
         keyed.groupBy("event_year", "month_no", "category")
         .agg(F.count(F.lit(1)).alias("event_count"))
@@ -46,13 +36,28 @@ def month_cube(
     )
 
 
+def region_cube_of(keyed: DataFrame) -> DataFrame:
+    """Group rows that already carry region_key and category."""
+    return keyed.groupBy("region_key", "category").agg(F.count(F.lit(1)).alias("event_count"))
+
+
+def month_cube(
+    events: DataFrame,
+    year: int | None = None,
+    month: int | None = None,
+    category: str | None = None,
+) -> DataFrame:
+    """Events per (event_year, month_no, category); nulls form their own groups.
+
+    With no filters this is the month cube every month and category roll-up starts
+    from; with filters it is the dashboard's filtered cube.
+    """
+    return month_cube_of(apply_filters(with_event_keys(events), year, month, category))
+
+
 def region_cube(events: DataFrame) -> DataFrame:
     """Events per (region_key, category) over all months; nulls form their own groups."""
-    return (
-        with_event_keys(events)
-        .groupBy("region_key", "category")
-        .agg(F.count(F.lit(1)).alias("event_count"))
-    )
+    return region_cube_of(with_event_keys(events))
 
 
 MONTH_CUBE_SQL = f"""

@@ -30,10 +30,14 @@ READING_KEY = ("station_id", "obs_year", "month_no")
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
-    """NaN becomes null in the four measures; month_no is derived from month_raw."""
-    return raw.withColumns({m: nan_to_null(m) for m in MEASURES}).withColumn(
-        "month_no", month_number("month_raw")
-    )
+    """NaN becomes null in the four measures; month_no is derived from month_raw.
+
+    Already-cleaned readings (with month_no and no month_raw) pass through.
+    """
+    cleaned = raw.withColumns({m: nan_to_null(m) for m in MEASURES})
+    if "month_raw" not in raw.columns and "month_no" in raw.columns:
+        return cleaned
+    return cleaned.withColumn("month_no", month_number("month_raw"))
 
 
 def is_analysis_row(columns: Sequence[str] = ANALYSIS_COLUMNS) -> Column:
@@ -57,14 +61,14 @@ def current_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     is an aggregate (`min_by` over an ordering struct), so each task pre-reduces its
     rows before the shuffle and a hot station never needs a full sort in one task.
     """
-    clean = clean_readings(raw)
+    month_no = month_number("month_raw")
     reason = (
-        F.when(F.col("month_no").isNull(), F.lit("invalid_month"))
+        F.when(month_no.isNull(), F.lit("invalid_month"))
         .when(F.col("station_id").isNull(), F.lit("missing_station"))
         .when(F.col("obs_year").isNull(), F.lit("missing_year"))
     )
-    flagged = clean.withColumn("_reason", reason)
-    valid = flagged.where(F.col("_reason").isNull())
+    flagged = raw.withColumn("_reason", reason)
+    valid = clean_readings(flagged.where(F.col("_reason").isNull()))
     payload = F.struct(RESPONSE, *MEASURES, "submitted_at")
     newest_first = F.coalesce(-F.unix_micros("submitted_at"), F.lit(2**63 - 1))
     order = F.struct(newest_first.alias("newest"), RESPONSE, *MEASURES)
@@ -80,7 +84,7 @@ def current_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     quarantine = flagged.where(F.col("_reason").isNotNull()).select(
-        *[raw[c] for c in raw.columns], F.col("_reason").alias("reason")
+        *raw.columns, F.col("_reason").alias("reason")
     )
     return current, quarantine
 
