@@ -18,7 +18,7 @@ from hazardlens.operators import boundaries as bnd
 from hazardlens.operators import cubes, incidents
 from hazardlens.operators import readings as rd
 from hazardlens.plans import inputs
-from hazardlens.sources.store import TableStore, new_run_id, output_root
+from hazardlens.sources.store import TableStore, new_run_id, output_root, source_root
 from hazardlens.sources.tables import DISASTER_EVENTS, SCHEMAS
 
 EVENTS_CLEAN = "events_clean"
@@ -31,10 +31,12 @@ MONTH_CUBE = "month_cube"
 REGION_CUBE = "region_cube"
 INCIDENTS_CURRENT = "incidents_current"
 INCIDENT_PARTS = "incident_parts"
+INCIDENT_FILES = "incident_files"
 
 
-def store_for(spark: SparkSession, out_dir: str | None = None) -> TableStore:
-    return TableStore(spark, output_root(spark, out_dir))
+def store_for(spark: SparkSession, folder: str, out_dir: str | None = None) -> TableStore:
+    """The tables derived from one input folder, under the output root."""
+    return TableStore(spark, source_root(output_root(spark, out_dir), folder))
 
 
 def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> str:
@@ -44,21 +46,22 @@ def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> str:
     return run_id
 
 
-def source_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """Identity of an input: its files with their sizes and modification times."""
+def file_fingerprints(spark: SparkSession, df: DataFrame) -> dict[str, str]:
+    """Identity of each input file: path, size and modification time."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    out = {}
     for f in sorted(df.inputFiles()):
         path = jvm.org.apache.hadoop.fs.Path(f)
         status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+        ident = f"{f}|{status.getLen()}|{status.getModificationTime()}"
+        out[f] = hashlib.sha1(ident.encode()).hexdigest()[:16]
+    return out
 
 
 def ingest_disaster_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned event table and its quarantine; return the cleaned table."""
-    store = store_for(spark, out_dir)
+    store = store_for(spark, folder, out_dir)
     clean, quarantine = incidents.clean_events(inputs.events(spark, folder))
     _write_all(store, {EVENTS_CLEAN: clean, EVENTS_QUARANTINE: quarantine})
     return store.read(EVENTS_CLEAN)
@@ -66,7 +69,7 @@ def ingest_disaster_events(spark: SparkSession, folder: str, out_dir: str | None
 
 def ingest_climate_months(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the current readings (latest submission per station-month) and quarantine."""
-    store = store_for(spark, out_dir)
+    store = store_for(spark, folder, out_dir)
     current, quarantine = rd.current_readings(inputs.readings(spark, folder))
     _write_all(store, {READINGS_CURRENT: current, READINGS_QUARANTINE: quarantine})
     return store.read(READINGS_CURRENT)
@@ -74,7 +77,7 @@ def ingest_climate_months(spark: SparkSession, folder: str, out_dir: str | None
 
 def ingest_boundaries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write parsed boundaries and quarantined features; fail naming an unreadable input."""
-    store = store_for(spark, out_dir)
+    store = store_for(spark, folder, out_dir)
     clean, quarantine = bnd.parse_boundaries(inputs.boundaries(spark, folder))
     _write_all(store, {BOUNDARIES_CLEAN: clean, BOUNDARIES_QUARANTINE: quarantine})
     return store.read(BOUNDARIES_CLEAN)
@@ -83,18 +86,24 @@ def ingest_boundaries(spark: SparkSession, folder: str, out_dir: str | None = No
 def upsert_disaster_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge the log into the current-incident table; the latest report wins.
 
-    The input is reduced to one winner per incident and stored as a part keyed by the
-    input's fingerprint, so merging the same input again adds nothing. The current
-    table is the merge of all parts, written as a new version.
+    Only input files not merged before are read: their reports are reduced to one
+    winner per incident and stored as one part, recorded under each file's
+    fingerprint. Merging the same files again adds nothing, and files that arrive
+    later are merged on the next run. The current table is the merge of all parts,
+    written as a new version.
     """
-    store = store_for(spark, out_dir)
+    store = store_for(spark, folder, out_dir)
     reports = inputs.events(spark, folder)
-    part = source_fingerprint(spark, reports)
-    if part not in store.committed_parts(INCIDENT_PARTS):
+    fingerprints = file_fingerprints(spark, reports)
+    done = store.committed_parts(INCIDENT_FILES)
+    new = [f for f, fp in fingerprints.items() if fp not in done]
+    if new:
         run_id = new_run_id()
-        path = store.stage(INCIDENT_PARTS, incidents.latest_reports(reports), run_id, part)
-        store.commit(run_id, [(INCIDENT_PARTS, part, path)])
-    parts = store.read_parts(INCIDENT_PARTS, _incident_part_schema(spark))
+        fresh = spark.read.schema(SCHEMAS[DISASTER_EVENTS]).parquet(*new)
+        path = store.stage(INCIDENT_PARTS, incidents.latest_reports(fresh), run_id, run_id)
+        store.commit(run_id, [(INCIDENT_FILES, fingerprints[f], path) for f in new])
+    paths = sorted(set(store.committed_parts(INCIDENT_FILES).values()))
+    parts = spark.read.schema(_incident_part_schema(spark)).parquet(*paths)
     _write_all(store, {INCIDENTS_CURRENT: incidents.merge_latest(parts)})
     return store.read(INCIDENTS_CURRENT)
 
@@ -111,7 +120,7 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | No
     All three inputs are opened before anything is written, so an unreadable input
     fails the run with nothing replaced; the eight tables become current together.
     """
-    store = store_for(spark, out_dir)
+    store = store_for(spark, folder, out_dir)
     events_raw = inputs.events(spark, folder)
     readings_raw = inputs.readings(spark, folder)
     features_raw = inputs.boundaries(spark, folder)
@@ -139,9 +148,9 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | No
     return manifest.select("table_name", "row_count").orderBy("table_name")
 
 
-def read_current(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
-    """The current version of a written table."""
-    return store_for(spark, out_dir).read(name)
+def read_current(spark: SparkSession, folder: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """The current version of a table written from `folder`."""
+    return store_for(spark, folder, out_dir).read(name)
 
 
 def dedupe_check(df: DataFrame, key: list[str]) -> DataFrame:

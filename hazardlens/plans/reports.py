@@ -25,7 +25,7 @@ def climate_regression_report(spark: SparkSession, folder: str, out_dir: str | N
     and the fitted trend line; returns one row per model term (no rows when fewer
     than two complete readings exist).
     """
-    store = store_for(spark, out_dir)
+    store = store_for(spark, folder, out_dir)
     run_id = new_run_id()
     current, quarantine = rd.current_readings(inputs.readings(spark, folder))
     staged = [
@@ -83,7 +83,7 @@ def disaster_forecast_report(
     Writes forecast_series, forecast_models, forecast_steps, forecast_accuracy and
     forecast_outlook; returns the outlook with each region's model.
     """
-    store = store_for(spark, out_dir)
+    store = store_for(spark, folder, out_dir)
     run_id = new_run_id()
     series_path = store.stage("forecast_series", ser.monthly_series(inputs.events(spark, folder)), run_id)
     series = spark.read.parquet(series_path)

@@ -14,6 +14,8 @@ a fresh temporary checkpoint folder; on a cluster one of them must be set.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -57,6 +59,13 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return checkpoint_dir(spark) + "/hazardlens"
 
 
+def source_root(root: str, source: str) -> str:
+    """A sub-folder of `root` for the tables derived from one input source."""
+    name = re.sub(r"[^A-Za-z0-9_.-]+", "_", source.rstrip("/").split("/")[-1])[-40:]
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+    return f"{root.rstrip('/')}/{name}-{tag}"
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

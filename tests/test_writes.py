@@ -26,7 +26,7 @@ def test_ingest_events_matches_sql_and_keeps_every_row(spark, out_dir):
     clean = ingest.ingest_disaster_events(spark, folder, out_dir)
     want = duck(folder).execute(incidents.CLEAN_EVENTS_SQL).df()
     assert_same_rows(clean.toPandas(), want)
-    quarantine = ingest.read_current(spark, ingest.EVENTS_QUARANTINE, out_dir)
+    quarantine = ingest.read_current(spark, folder, ingest.EVENTS_QUARANTINE, out_dir)
     total = spark.read.parquet(f"{folder}/disaster_events.parquet").count()
     assert clean.count() + quarantine.count() == total
     assert quarantine.where("reason is null").count() == 0
@@ -64,7 +64,7 @@ def test_ingest_boundaries_against_python_json(spark, out_dir):
         assert clean[fid]["geometry_type"] == gtype
         assert clean[fid]["part_count"] == parts
         assert [[[list(p) for p in ring] for ring in part] for part in clean[fid]["coordinates"]] == coords
-    quarantine = ingest.read_current(spark, ingest.BOUNDARIES_QUARANTINE, out_dir)
+    quarantine = ingest.read_current(spark, folder, ingest.BOUNDARIES_QUARANTINE, out_dir)
     assert quarantine.count() == len(table) - len(good)
 
 
@@ -130,24 +130,25 @@ def test_refresh_writes_eight_tables_and_replaces_on_rerun(spark, out_dir):
     assert len(first) == 8
     total = spark.read.parquet(f"{folder}/disaster_events.parquet").count()
     assert first["events_clean"] + first["events_quarantine"] == total
-    cube = ingest.read_current(spark, ingest.MONTH_CUBE, out_dir)
+    cube = ingest.read_current(spark, folder, ingest.MONTH_CUBE, out_dir)
     assert cube.agg({"event_count": "sum"}).collect()[0][0] == first["events_clean"]
     second = {r["table_name"]: r["row_count"] for r in ingest.refresh_dashboard_tables(spark, folder, out_dir).collect()}
     assert second == first
-    assert ingest.read_current(spark, ingest.EVENTS_CLEAN, out_dir).count() == first["events_clean"]
+    assert ingest.read_current(spark, folder, ingest.EVENTS_CLEAN, out_dir).count() == first["events_clean"]
 
 
 def test_refresh_fails_without_replacing_when_boundaries_unreadable(spark, out_dir, tmp_path):
     folder = _folder()
     ingest.refresh_dashboard_tables(spark, folder, out_dir)
-    before = ingest.store_for(spark, out_dir).current_path(ingest.EVENTS_CLEAN)
+    before = ingest.store_for(spark, folder, out_dir).current_path(ingest.EVENTS_CLEAN)
     broken = tmp_path / "broken"
     broken.mkdir()
     for name in ("disaster_events", "climate_months"):
         os.symlink(f"{folder}/{name}.parquet", broken / f"{name}.parquet")
     with pytest.raises(InputUnreadableError):
         ingest.refresh_dashboard_tables(spark, str(broken), out_dir)
-    assert ingest.store_for(spark, out_dir).current_path(ingest.EVENTS_CLEAN) == before
+    assert ingest.store_for(spark, folder, out_dir).current_path(ingest.EVENTS_CLEAN) == before
+    assert ingest.store_for(spark, str(broken), out_dir).current_path(ingest.EVENTS_CLEAN) is None
 
 
 def test_streams_survive_restart_and_match_batch(spark, out_dir, tmp_path):
@@ -169,3 +170,19 @@ def test_streams_survive_restart_and_match_batch(spark, out_dir, tmp_path):
     # Running again over the same files changes nothing.
     again = streams.stream_region_totals(spark, folder, out_dir, 1, source=landing)
     assert_same_rows(again.toPandas(), cubes.region_cube(events).toPandas())
+
+
+def test_upsert_merges_files_that_arrive_later(spark, out_dir, tmp_path):
+    folder = _folder()
+    files = _split_events(spark, folder, str(tmp_path / "parts"), 3)
+    table = tmp_path / "landing" / "disaster_events.parquet"
+    table.mkdir(parents=True)
+    for i, f in enumerate(files[:2]):
+        os.rename(f, table / f"part{i}.parquet")
+    ingest.upsert_disaster_events(spark, str(tmp_path / "landing"), out_dir)
+    os.rename(files[2], table / "part2.parquet")
+    merged = ingest.upsert_disaster_events(spark, str(tmp_path / "landing"), out_dir).toPandas()
+    want = duck(folder).execute(incidents.LATEST_REPORTS_SQL).df()
+    assert_same_rows(merged, want)
+    again = ingest.upsert_disaster_events(spark, str(tmp_path / "landing"), out_dir).toPandas()
+    assert_same_rows(again, want)
