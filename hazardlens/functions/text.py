@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,15 +24,10 @@ def trimmed(c: Column | str) -> Column:
 def remove_first(c: Column | str, word: str) -> Column:
     """Remove the first occurrence of `word`, wherever it stands.
 
-    Uses instr/substr rather than a regular expression so that it stays a cheap,
-    code-generated string operation on the hot path.
+    The input appears once in the expression (an anchored, reluctant prefix match),
+    so nesting two removals does not multiply the work per row.
     """
-    s = _col(c)
-    pos = F.instr(s, word)
-    return F.when(
-        pos > 0,
-        F.concat(F.substr(s, F.lit(1), pos - 1), F.substr(s, pos + len(word))),
-    ).otherwise(s)
+    return F.regexp_replace(_col(c), "(?s)^(.*?)" + re.escape(word), "$1")
 
 
 def remove_all(c: Column | str, word: str) -> Column:

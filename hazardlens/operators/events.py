@@ -23,7 +23,9 @@ def with_event_keys(events: DataFrame) -> DataFrame:
     """Add month_no, month_name, period, category and region_key.
 
     Columns a caller never reads are pruned by the optimizer, so adding all keys
-    costs nothing for a query that uses one of them.
+    costs nothing for a query that uses one of them. Every step is null-preserving,
+    so "key is not null" is tested on the raw column (region_name, hazard_type),
+    where the test reaches the Parquet scan.
     """
     return events.withColumns(
         {

@@ -40,7 +40,7 @@ def category_totals(
     """Events per category under the filters, position 1 for the fewest."""
     counts = (
         apply_filters(with_event_keys(events), year, month, category)
-        .where(F.col("category").isNotNull())
+        .where(F.col("hazard_type").isNotNull())
         .groupBy("category")
         .agg(_count().alias("event_count"))
     )
@@ -84,7 +84,7 @@ def category_month_pivot(
     """
     cells = (
         apply_filters(with_event_keys(events), year, month, category)
-        .where(F.col("category").isNotNull() & F.col("month_no").isNotNull())
+        .where(F.col("hazard_type").isNotNull() & F.col("month_no").isNotNull())
         .groupBy("category", "event_year", "month_no")
         .agg(_count().alias("n"))
     )
@@ -112,7 +112,7 @@ def category_profile(events: DataFrame) -> DataFrame:
     cells = (
         with_event_keys(events)
         .where(
-            F.col("category").isNotNull()
+            F.col("hazard_type").isNotNull()
             & F.col("event_year").isNotNull()
             & F.col("month_no").isNotNull()
         )
@@ -146,7 +146,7 @@ def distinct_categories(events: DataFrame) -> DataFrame:
     """Categories offered by the filter, position 1 first in binary string order."""
     counts = (
         with_event_keys(events)
-        .where(F.col("category").isNotNull() & (F.col("category") != ""))
+        .where(F.col("hazard_type").isNotNull() & (F.col("category") != ""))
         .groupBy("category")
         .agg(_count().alias("event_count"))
     )
@@ -157,7 +157,7 @@ def region_totals(events: DataFrame, category: str | None = None) -> DataFrame:
     """Events per region key under the optional category filter."""
     return (
         apply_filters(with_event_keys(events), category=category)
-        .where(F.col("region_key").isNotNull())
+        .where(F.col("region_name").isNotNull())
         .groupBy("region_key")
         .agg(_count().alias("total_events"))
     )
@@ -167,7 +167,7 @@ def region_profile(events: DataFrame) -> DataFrame:
     """Per region: total, dominant category and its count, position by total."""
     pairs = (
         with_event_keys(events)
-        .where(F.col("region_key").isNotNull() & F.col("category").isNotNull())
+        .where(F.col("region_name").isNotNull() & F.col("hazard_type").isNotNull())
         .groupBy("region_key", "category")
         .agg(_count().alias("n"))
     )
@@ -194,7 +194,7 @@ def top_regions_by_category(events: DataFrame, k: int = 10) -> DataFrame:
     """For each category, its k regions with most events."""
     pairs = (
         with_event_keys(events)
-        .where(F.col("region_key").isNotNull() & F.col("category").isNotNull())
+        .where(F.col("region_name").isNotNull() & F.col("hazard_type").isNotNull())
         .groupBy("category", "region_key")
         .agg(_count().alias("event_count"))
     )
@@ -214,7 +214,7 @@ def distinct_region_keys(events: DataFrame) -> DataFrame:
     """
     pairs = (
         with_event_keys(events)
-        .where(F.col("region_key").isNotNull())
+        .where(F.col("region_name").isNotNull())
         .groupBy("region_key", "region_code")
         .agg(_count().alias("n"))
     )
@@ -262,7 +262,7 @@ def region_month_counts(events: DataFrame) -> DataFrame:
     return (
         with_event_keys(events)
         .where(
-            F.col("region_key").isNotNull()
+            F.col("region_name").isNotNull()
             & F.col("event_year").isNotNull()
             & F.col("month_no").isNotNull()
         )

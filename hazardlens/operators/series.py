@@ -36,7 +36,7 @@ def monthly_series(events: DataFrame) -> DataFrame:
     counts = (
         with_event_keys(events)
         .where(
-            F.col("region_key").isNotNull()
+            F.col("region_name").isNotNull()
             & F.col("event_year").isNotNull()
             & F.col("month_no").isNotNull()
         )
