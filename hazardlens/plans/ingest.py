@@ -39,11 +39,12 @@ def store_for(spark: SparkSession, folder: str, out_dir: str | None = None) -> T
     return TableStore(spark, source_root(output_root(spark, out_dir), folder))
 
 
-def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> str:
+def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Stage every table, commit them together, and return their paths."""
     run_id = new_run_id()
     staged = [(name, "", store.stage(name, df, run_id)) for name, df in tables.items()]
     store.commit(run_id, staged)
-    return run_id
+    return {name: path for name, _, path in staged}
 
 
 def file_fingerprints(spark: SparkSession, df: DataFrame) -> dict[str, str]:
@@ -63,24 +64,24 @@ def ingest_disaster_events(spark: SparkSession, folder: str, out_dir: str | None
     """Write the cleaned event table and its quarantine; return the cleaned table."""
     store = store_for(spark, folder, out_dir)
     clean, quarantine = incidents.clean_events(inputs.events(spark, folder))
-    _write_all(store, {EVENTS_CLEAN: clean, EVENTS_QUARANTINE: quarantine})
-    return store.read(EVENTS_CLEAN)
+    paths = _write_all(store, {EVENTS_CLEAN: clean, EVENTS_QUARANTINE: quarantine})
+    return spark.read.parquet(paths[EVENTS_CLEAN])
 
 
 def ingest_climate_months(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the current readings (latest submission per station-month) and quarantine."""
     store = store_for(spark, folder, out_dir)
     current, quarantine = rd.current_readings(inputs.readings(spark, folder))
-    _write_all(store, {READINGS_CURRENT: current, READINGS_QUARANTINE: quarantine})
-    return store.read(READINGS_CURRENT)
+    paths = _write_all(store, {READINGS_CURRENT: current, READINGS_QUARANTINE: quarantine})
+    return spark.read.parquet(paths[READINGS_CURRENT])
 
 
 def ingest_boundaries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write parsed boundaries and quarantined features; fail naming an unreadable input."""
     store = store_for(spark, folder, out_dir)
     clean, quarantine = bnd.parse_boundaries(inputs.boundaries(spark, folder))
-    _write_all(store, {BOUNDARIES_CLEAN: clean, BOUNDARIES_QUARANTINE: quarantine})
-    return store.read(BOUNDARIES_CLEAN)
+    paths = _write_all(store, {BOUNDARIES_CLEAN: clean, BOUNDARIES_QUARANTINE: quarantine})
+    return spark.read.parquet(paths[BOUNDARIES_CLEAN])
 
 
 def upsert_disaster_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -104,8 +105,8 @@ def upsert_disaster_events(spark: SparkSession, folder: str, out_dir: str | None
         store.commit(run_id, [(INCIDENT_FILES, fingerprints[f], path) for f in new])
     paths = sorted(set(store.committed_parts(INCIDENT_FILES).values()))
     parts = spark.read.schema(_incident_part_schema(spark)).parquet(*paths)
-    _write_all(store, {INCIDENTS_CURRENT: incidents.merge_latest(parts)})
-    return store.read(INCIDENTS_CURRENT)
+    paths = _write_all(store, {INCIDENTS_CURRENT: incidents.merge_latest(parts)})
+    return spark.read.parquet(paths[INCIDENTS_CURRENT])
 
 
 def _incident_part_schema(spark: SparkSession) -> T.StructType:
@@ -144,7 +145,7 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | No
     written = spark.read.parquet(clean_path)
     stage(MONTH_CUBE, cubes.month_cube_of(written))
     stage(REGION_CUBE, cubes.region_cube_of(written))
-    manifest = store.commit(run_id, staged)
+    manifest = store.commit(run_id, staged, count_rows=True)
     return manifest.select("table_name", "row_count").orderBy("table_name")
 
 

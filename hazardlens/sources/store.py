@@ -86,11 +86,20 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, run_id: str, staged: list[tuple[str, str, str]]) -> DataFrame:
-        """Append (table_name, part_id, path) entries with their row counts."""
+    def commit(
+        self, run_id: str, staged: list[tuple[str, str, str]], count_rows: bool = False
+    ) -> DataFrame:
+        """Append (table_name, part_id, path) entries, with row counts if asked."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [
-            (run_id, name, part_id, path, self.spark.read.parquet(path).count(), now)
+            (
+                run_id,
+                name,
+                part_id,
+                path,
+                self.spark.read.parquet(path).count() if count_rows else None,
+                now,
+            )
             for name, part_id, path in staged
         ]
         manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
