@@ -9,6 +9,7 @@ returns the table it wrote, read back from storage, which also cuts the lineage.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,35 +121,41 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | No
 
     All three inputs are opened before anything is written, so an unreadable input
     fails the run with nothing replaced; the eight tables become current together.
+    Independent tables are written as concurrent Spark jobs; the two cubes are then
+    computed from the written clean events.
     """
     store = store_for(spark, folder, out_dir)
     events_raw = inputs.events(spark, folder)
     readings_raw = inputs.readings(spark, folder)
     features_raw = inputs.boundaries(spark, folder)
     run_id = new_run_id()
-    staged = []
-
-    def stage(name: str, df: DataFrame) -> str:
-        path = store.stage(name, df, run_id)
-        staged.append((name, "", path))
-        return path
 
     events_clean, events_quarantine = incidents.clean_events(events_raw)
-    clean_path = stage(EVENTS_CLEAN, events_clean)
-    stage(EVENTS_QUARANTINE, events_quarantine)
     current, readings_quarantine = rd.current_readings(readings_raw)
-    stage(READINGS_CURRENT, current)
-    stage(READINGS_QUARANTINE, readings_quarantine)
     boundaries_clean, boundaries_quarantine = bnd.parse_boundaries(features_raw)
-    stage(BOUNDARIES_CLEAN, boundaries_clean)
-    stage(BOUNDARIES_QUARANTINE, boundaries_quarantine)
-    written = spark.read.parquet(clean_path)
-    stage(MONTH_CUBE, cubes.month_cube_of(written))
-    stage(REGION_CUBE, cubes.region_cube_of(written))
+    first = {
+        EVENTS_CLEAN: events_clean,
+        EVENTS_QUARANTINE: events_quarantine,
+        READINGS_CURRENT: current,
+        READINGS_QUARANTINE: readings_quarantine,
+        BOUNDARIES_CLEAN: boundaries_clean,
+        BOUNDARIES_QUARANTINE: boundaries_quarantine,
+    }
+    paths = _stage_concurrently(store, first, run_id)
+    written = spark.read.parquet(paths[EVENTS_CLEAN])
+    cubes_ = {MONTH_CUBE: cubes.month_cube_of(written), REGION_CUBE: cubes.region_cube_of(written)}
+    paths.update(_stage_concurrently(store, cubes_, run_id))
+    staged = [(name, "", paths[name]) for name in [*first, *cubes_]]
     manifest = store.commit(run_id, staged, count_rows=True)
     return manifest.select("table_name", "row_count").orderBy("table_name")
 
 
+def _stage_concurrently(store: TableStore, tables: dict[str, DataFrame], run_id: str) -> dict[str, str]:
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(store.stage, name, df, run_id) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_current(spark: SparkSession, folder: str, name: str, out_dir: str | None = None) -> DataFrame:
     """The current version of a table written from `folder`."""
     return store_for(spark, folder, out_dir).read(name)

@@ -92,7 +92,8 @@ def disaster_forecast_report(
     arrays = smoothing.series_arrays(series, KEY)
     params = models.where(F.col("status") == "ok").select(KEY, "alpha", "beta", "phi", "l0", "b0")
     refit = smoothing.smooth(arrays.join(params, KEY))
-    model_rows = models.join(arrays.select(KEY, "last_period", "last_y"), KEY)
+    last = series.groupBy(KEY).agg(F.max("period").alias("last_period"))
+    model_rows = models.join(last, KEY)
     steps = smoothing.forecast(model_rows, KEY, h)
     steps_path = store.stage("forecast_steps", steps, run_id)
     acc_path = store.stage(
