@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from hazardlens.sources.tables import InputUnreadableError
 
-_FEATURE_COLLECTION = (
-    "struct<features: array<struct<id: bigint, properties: map<string, string>, "
-    "geometry: string>>>"
+_FEATURE = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("geometry", T.StringType()),
+    ]
 )
-_FEATURE = "struct<id: bigint, properties: map<string, string>, geometry: string>"
+_FEATURE_COLLECTION = T.StructType([T.StructField("features", T.ArrayType(_FEATURE))])
 
 
 def read_geojson_features(

@@ -89,6 +89,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, **options: str) ->
     """
     reader = spark.read.schema(SCHEMAS[name]).option("header", True).option("nullValue", "NA")
     reader = reader.option("mode", "FAILFAST")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     for key, value in options.items():
         reader = reader.option(key, value)
     try:
