@@ -149,3 +149,14 @@ def test_maximum_likelihood_beats_fixed_parameters(spark):
     again, *_ = smoothing.objective(y, got["alpha"], got["beta"], got["phi"], got["l0"], got["b0"])
     assert again == pytest.approx(got["loglik_objective"], rel=1e-9)
     assert 1e-4 <= got["beta"] <= got["alpha"] <= 0.9999
+
+
+@pytest.mark.parametrize("name", ["ets_states", "ets_summary", "ets_forecast", "risk_outlook", "series_endpoints"])
+def test_default_smoothing_matches_recursive_sql(spark, name):
+    from hazardlens.plans import forecast_jobs
+    from tests.frames import assert_same_rows, duck
+
+    folder = os.path.join(data_root(), "sf0.01")
+    got = getattr(forecast_jobs, name)(spark, folder).toPandas()
+    want = duck(folder).execute(fc.SMOOTHING_SQL[name]).df()
+    assert_same_rows(got, want, rel=1e-7)
