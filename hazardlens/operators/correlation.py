@@ -255,7 +255,7 @@ def correlation_by_region(raw: DataFrame, stations: DataFrame, by: Sequence[str]
     return stats.select(*by, F.inline(rows_), "n")
 
 
-# ---- Reference SQL (DuckDB) ----
+# ---- The same results in DuckDB SQL, used by the tests ----
 
 ANALYSIS_ROWS_SQL = f"""
 SELECT *, event_count::DOUBLE AS y FROM ({READINGS_CLEAN_SQL})

@@ -62,7 +62,7 @@ def apply_filters(
     return df
 
 
-# Month mapping for the reference SQL below (DuckDB): month name to number.
+# Month name to number, for the DuckDB SQL below.
 MONTH_NO_SQL = """CASE upper(trim({c}))
   WHEN 'JANUARI' THEN 1 WHEN 'FEBRUARI' THEN 2 WHEN 'MARET' THEN 3 WHEN 'APRIL' THEN 4
   WHEN 'MEI' THEN 5 WHEN 'JUNI' THEN 6 WHEN 'JULI' THEN 7 WHEN 'AGUSTUS' THEN 8

@@ -416,7 +416,7 @@ def log_measurement_agreement(
     )
 
 
-# ---- Reference SQL (DuckDB) ----
+# ---- The same results in DuckDB SQL, used by the tests ----
 
 # NaN to NULL in DuckDB; a text test, because this DuckDB build skips isnan() in CASE.
 NAN_TO_NULL_SQL = "CASE WHEN {c}::VARCHAR ILIKE 'nan' THEN NULL ELSE {c} END"

@@ -278,7 +278,7 @@ def region_month_counts(events: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB) for the roll-ups, with no filters set. ----
+# ---- The same results in DuckDB SQL (no filters set), used by the tests ----
 
 CATEGORY_TOTALS_SQL = f"""
 SELECT category, count(*)::BIGINT AS event_count,

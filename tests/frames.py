@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparing Spark results with DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

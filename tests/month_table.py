@@ -1,7 +1,8 @@
-"""The dashboard's original twelve-month climate table, as station readings.
+"""A twelve-month climate table (2024) with known correlation, ridge and smoothing results.
 
-One reading per month of 2024 from one station per month (station_id = month - 1, so
-the ten folds are (month - 1) mod 10). Values are the published monthly figures.
+One reading per month from one station per month (station_id = month - 1, so the ten
+folds are (month - 1) mod 10). The expected values in the tests were computed
+independently from these twelve rows.
 """
 
 import datetime as dt

@@ -1,4 +1,4 @@
-"""Correlation, regression and clustering against published values and brute force."""
+"""Correlation, regression and clustering against known values, NumPy, pyspark.ml and brute force."""
 
 import os
 
@@ -10,14 +10,14 @@ from pyspark.ml.regression import LinearRegression
 
 from hazardlens.operators import correlation, readings, ridge
 from tests.conftest import data_root
-from tests.reference_month_table import month_readings
+from tests.month_table import month_readings
 
 
 def _by(df, *keys):
     return {tuple(r[k] for k in keys): r for r in df.collect()}
 
 
-def test_correlations_match_published_table(spark):
+def test_correlations_match_known_values(spark):
     m = _by(correlation.correlation_matrix(month_readings(spark)), "var_a", "var_b")
     assert len(m) == 15
     assert m[("event_count", "temperature")]["r"] == pytest.approx(-0.696729, abs=1e-6)
@@ -50,7 +50,7 @@ def test_cluster_merges(spark):
     assert heights == sorted(heights)
 
 
-def test_ridge_fixed_penalty_published(spark):
+def test_ridge_fixed_penalty_known_values(spark):
     coef = _by(ridge.ridge_fixed_penalty(month_readings(spark), 1.0), "term")
     want = {
         "intercept": 142.235722,
@@ -63,7 +63,7 @@ def test_ridge_fixed_penalty_published(spark):
         assert coef[(term,)]["coefficient"] == pytest.approx(value, abs=1e-5)
 
 
-def test_ridge_cross_validation_published_folds(spark):
+def test_ridge_cross_validation_known_folds(spark):
     path = ridge.ridge_cross_validation(month_readings(spark)).orderBy("lambda_index").collect()
     assert len(path) == 100
     assert path[0]["lambda"] == pytest.approx(7753.183842, rel=1e-8)

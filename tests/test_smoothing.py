@@ -11,7 +11,7 @@ from hazardlens.operators import forecasting as fc
 from hazardlens.operators import series as ser
 from hazardlens.operators import smoothing
 from tests.conftest import data_root
-from tests.reference_month_table import EVENT_COUNT
+from tests.month_table import EVENT_COUNT
 
 KEY = "region_key"
 
@@ -110,6 +110,7 @@ def test_recursion_matches_python_on_real_series(spark):
 
 
 def test_status_and_gaps(spark):
+    # Made-up series for the test: too short, containing zero, and with a gap.
     short = _series(spark, [5, 6, 7], key="S")
     zero = _series(spark, [5, 0, 7, 8, 9], key="Z")
     gap = _series(spark, [5, 6, 7, 8, 9, 10], key="G", skip=(2,))
@@ -123,6 +124,7 @@ def test_status_and_gaps(spark):
 
 
 def test_monthly_series_gap_flag(spark):
+    # Made-up incident reports for the test.
     rows = [
         (1, 3301, "JANUARI", "BANJIR", "A", 2024, None, None),
         (2, 3301, "MARET", "BANJIR", "A", 2024, None, None),

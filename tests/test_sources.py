@@ -64,6 +64,7 @@ def test_geojson_collection_and_lines_give_same_boundaries(spark, tmp_path):
 
 def test_broken_geojson_fails_with_its_path(spark, tmp_path):
     broken = tmp_path / "broken.geojson"
+    # Deliberately truncated GeoJSON, made up for the test.
     broken.write_text('{"type": "FeatureCollection", "features": [ {"type": "Feat')
     with pytest.raises(Exception) as info:
         read_geojson_features(spark, str(broken)).count()

@@ -69,6 +69,7 @@ def test_ingest_boundaries_against_python_json(spark, out_dir):
 
 
 def test_boundary_parse_handles_both_geometry_kinds(spark):
+    # Made-up features for the test, including deliberately truncated geometry.
     rows = [
         (1, "Kota A", '{"type":"Polygon","coordinates":[[[1,2],[3,4],[1,2]]]}', 33),
         (2, "KABUPATEN A", '{"type":"MultiPolygon","coordinates":[[[[1,2],[3,4],[1,2]]],[[[5,6],[7,8],[5,6]]]]}', 33),
