@@ -49,15 +49,19 @@ def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, str
 
 
 def file_fingerprints(spark: SparkSession, df: DataFrame) -> dict[str, str]:
-    """Identity of each input file: path, size and modification time."""
+    """Identity of each input file: its path and size.
+
+    Data files are written once and never changed in place, so path and size
+    identify the rows; the modification time is left out on purpose, so that
+    copying or restoring the same files does not count their reports twice.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = {}
     for f in sorted(df.inputFiles()):
         path = jvm.org.apache.hadoop.fs.Path(f)
         status = path.getFileSystem(conf).getFileStatus(path)
-        ident = f"{f}|{status.getLen()}|{status.getModificationTime()}"
-        out[f] = hashlib.sha1(ident.encode()).hexdigest()[:16]
+        out[f] = hashlib.sha1(f"{f}|{status.getLen()}".encode()).hexdigest()[:16]
     return out
 
 
