@@ -153,12 +153,26 @@ def test_maximum_likelihood_beats_fixed_parameters(spark):
     assert 1e-4 <= got["beta"] <= got["alpha"] <= 0.9999
 
 
-@pytest.mark.parametrize("name", ["ets_states", "ets_summary", "ets_forecast", "risk_outlook", "series_endpoints"])
-def test_default_smoothing_matches_recursive_sql(spark, name):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ets_states",
+        "ets_summary",
+        "ets_forecast",
+        "risk_outlook",
+        "series_endpoints",
+        "ets_accuracy",
+        "forecast_timeline",
+        "risk_tier_counts",
+        "region_risk_map",
+    ],
+)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_default_smoothing_matches_recursive_sql(spark, name, scale):
     from hazardlens.plans import forecast_jobs
     from tests.frames import assert_same_rows, duck
 
-    folder = os.path.join(data_root(), "sf0.01")
+    folder = os.path.join(data_root(), scale)
     got = getattr(forecast_jobs, name)(spark, folder).toPandas()
     want = duck(folder).execute(fc.SMOOTHING_SQL[name]).df()
     assert_same_rows(got, want, rel=1e-7)
