@@ -33,6 +33,7 @@ REGION_CUBE = "region_cube"
 INCIDENTS_CURRENT = "incidents_current"
 INCIDENT_PARTS = "incident_parts"
 INCIDENT_FILES = "incident_files"
+COMPACT_AFTER = 32  # merge the upsert's parts once they span more folders than this
 
 
 def store_for(spark: SparkSession, folder: str, out_dir: str | None = None) -> TableStore:
@@ -108,8 +109,9 @@ def upsert_disaster_events(spark: SparkSession, folder: str, out_dir: str | None
         fresh = spark.read.schema(SCHEMAS[DISASTER_EVENTS]).parquet(*new)
         path = store.stage(INCIDENT_PARTS, incidents.latest_reports(fresh), run_id, run_id)
         store.commit(run_id, [(INCIDENT_FILES, fingerprints[f], path) for f in new])
-    paths = sorted(set(store.committed_parts(INCIDENT_FILES).values()))
-    parts = spark.read.schema(_incident_part_schema(spark)).parquet(*paths)
+    schema = _incident_part_schema(spark)
+    store.compact(INCIDENT_FILES, schema, incidents.merge_latest, COMPACT_AFTER)
+    parts = store.read_parts(INCIDENT_FILES, schema)
     paths = _write_all(store, {INCIDENTS_CURRENT: incidents.merge_latest(parts)})
     return spark.read.parquet(paths[INCIDENTS_CURRENT])
 

@@ -18,6 +18,7 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,20 +133,47 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def committed_parts(self, name: str) -> dict[str, str]:
-        """part_id -> path of every committed part of a part-wise table."""
+        """part_id -> path of every committed part of a part-wise table.
+
+        A part's latest entry wins, so compaction can re-point parts to the folder
+        that now holds their merged rows.
+        """
         entries = self._entries()
         if entries is None:
             return {}
         rows = (
             entries.where(F.col("table_name") == name)
             .groupBy("part_id")
-            .agg(F.min_by("path", F.struct("committed_at", "run_id")).alias("path"))
+            .agg(F.max_by("path", F.struct("committed_at", "run_id")).alias("path"))
             .collect()
         )
         return {r["part_id"]: r["path"] for r in rows}
 
     def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
-        paths = sorted(self.committed_parts(name).values())
+        paths = sorted(set(self.committed_parts(name).values()))
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(
+        self,
+        name: str,
+        schema: T.StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        max_folders: int = 32,
+    ) -> bool:
+        """Merge the parts of `name` into one folder once they span too many folders.
+
+        Every merged part id is re-pointed to the new folder, so a replayed batch or
+        file still finds itself committed. Parts committed meanwhile keep their own
+        folders. Old folders stay on disk and are simply no longer read.
+        """
+        parts = self.committed_parts(name)
+        folders = sorted(set(parts.values()))
+        if len(folders) <= max_folders:
+            return False
+        merged = merge(self.spark.read.schema(schema).parquet(*folders))
+        run_id = new_run_id()
+        path = self.stage(name, merged, run_id, f"compacted-{run_id}")
+        self.commit(run_id, [(name, part_id, path) for part_id in parts])
+        return True

@@ -187,3 +187,36 @@ def test_upsert_merges_files_that_arrive_later(spark, out_dir, tmp_path):
     assert_same_rows(merged, want)
     again = ingest.upsert_disaster_events(spark, str(tmp_path / "landing"), out_dir).toPandas()
     assert_same_rows(again, want)
+
+
+def test_compaction_keeps_results_and_replays(spark, out_dir, tmp_path, monkeypatch):
+    from hazardlens.sources.store import TableStore, output_root, source_root
+
+    monkeypatch.setattr(streams, "COMPACT_AFTER", 2)
+    folder = _folder()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, f in enumerate(_split_events(spark, folder, str(tmp_path / "parts"), 4)):
+        os.rename(f, landing / f"batch{i}.parquet")
+    events = spark.read.parquet(f"{folder}/disaster_events.parquet")
+    first = streams.stream_month_cube(spark, folder, out_dir, 1, source=str(landing))
+    assert_same_rows(first.toPandas(), cubes.month_cube(events).toPandas())
+    store = TableStore(spark, source_root(output_root(spark, out_dir), str(landing)))
+    parts = store.committed_parts(streams.MONTH_CUBE_PARTS)
+    assert len(parts) == 4 and len(set(parts.values())) == 1
+    again = streams.stream_month_cube(spark, folder, out_dir, 1, source=str(landing))
+    assert_same_rows(again.toPandas(), cubes.month_cube(events).toPandas())
+
+
+def test_upsert_compaction(spark, out_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACT_AFTER", 1)
+    folder = _folder()
+    files = _split_events(spark, folder, str(tmp_path / "parts"), 3)
+    table = tmp_path / "landing" / "disaster_events.parquet"
+    table.mkdir(parents=True)
+    want = duck(folder).execute(incidents.LATEST_REPORTS_SQL).df()
+    for i, f in enumerate(files):
+        os.rename(f, table / f"part{i}.parquet")
+        ingest.upsert_disaster_events(spark, str(tmp_path / "landing"), out_dir)
+    merged = ingest.upsert_disaster_events(spark, str(tmp_path / "landing"), out_dir).toPandas()
+    assert_same_rows(merged, want)
