@@ -57,6 +57,18 @@ def recorded_monthly_series(raw: DataFrame) -> DataFrame:
     return regular_series(counts, "station_id")
 
 
+def recorded_total_series(raw: DataFrame, scope: str = "all") -> DataFrame:
+    """Recorded events per month summed over every station: one series, key `scope`."""
+    counts = (
+        clean_readings(raw)
+        .where(F.col("month_no").isNotNull() & F.col("obs_year").isNotNull())
+        .groupBy(month_start("obs_year", "month_no").alias("period"))
+        .agg(F.coalesce(F.sum(RESPONSE), F.lit(0)).alias("y"))
+        .withColumn("scope", F.lit(scope))
+    )
+    return regular_series(counts, "scope")
+
+
 def _series_sql(source: str, key: str) -> str:
     return f"""
 SELECT {key}, period, y::DOUBLE AS y,

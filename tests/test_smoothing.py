@@ -176,3 +176,21 @@ def test_default_smoothing_matches_recursive_sql(spark, name, scale):
     got = getattr(forecast_jobs, name)(spark, folder).toPandas()
     want = duck(folder).execute(fc.SMOOTHING_SQL[name]).df()
     assert_same_rows(got, want, rel=1e-7)
+
+
+def test_recorded_total_forecast(spark):
+    from hazardlens.plans import forecast_jobs
+
+    folder = os.path.join(data_root(), "sf0.01")
+    raw = spark.read.parquet(f"{folder}/climate_months.parquet")
+    series = ser.recorded_total_series(raw)
+    from hazardlens.operators.readings import clean_readings
+
+    valid = clean_readings(raw).where(F.col("month_no").isNotNull())
+    assert series.agg(F.sum("y")).collect()[0][0] == valid.agg(F.sum("event_count")).collect()[0][0]
+    assert series.count() == valid.select("obs_year", "month_no").distinct().count()
+    out = forecast_jobs.recorded_total_forecast(spark, folder).orderBy("step").collect()
+    assert [r["step"] for r in out] == [1, 2, 3]
+    for r in out:
+        assert r["lower95"] <= r["forecast"] <= r["upper95"]
+        assert r["tier"] in ("Tinggi", "Sedang", "Rendah", "Tidak Diketahui")
