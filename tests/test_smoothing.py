@@ -194,3 +194,14 @@ def test_recorded_total_forecast(spark):
     for r in out:
         assert r["lower95"] <= r["forecast"] <= r["upper95"]
         assert r["tier"] in ("Tinggi", "Sedang", "Rendah", "Tidak Diketahui")
+
+
+def test_fit_of_a_key_does_not_depend_on_its_batch(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    series = ser.monthly_series(spark.read.parquet(f"{folder}/disaster_events.parquet"))
+    fits = {r[KEY]: r for r in smoothing.fit(series, KEY).where("status = 'ok'").collect()}
+    pdf = series.toPandas()
+    for k in sorted(fits)[:3]:
+        alone = smoothing.fit_series(pdf[pdf[KEY] == k], KEY).iloc[0]
+        assert alone["loglik_objective"] == pytest.approx(fits[k]["loglik_objective"], rel=1e-12)
+        assert alone["alpha"] == pytest.approx(fits[k]["alpha"], rel=1e-12)
