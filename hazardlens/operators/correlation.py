@@ -330,3 +330,29 @@ WITH j AS (
     / nullif(sqrt(regr_sxx(CASE WHEN ok THEN event_count::DOUBLE END, CASE WHEN ok THEN {p} END)
       * regr_syy(CASE WHEN ok THEN event_count::DOUBLE END, CASE WHEN ok THEN {p} END)), 0) END AS r,
   count(*) FILTER (WHERE ok)::BIGINT AS n FROM j GROUP BY region_code''' for p in PREDICTORS)}"""
+
+TREND_LINES_BY_STATION_SQL = f"""
+WITH c AS (
+  SELECT *, (event_count IS NOT NULL AND temperature IS NOT NULL AND humidity IS NOT NULL
+    AND wind_speed IS NOT NULL AND rainfall IS NOT NULL) AS ok
+  FROM ({READINGS_CLEAN_SQL})),
+fits AS (
+  {" UNION ALL ".join(f"""SELECT station_id, {pos} AS pos, '{p}' AS predictor,
+    count(*) FILTER (WHERE ok) AS n,
+    regr_sxy(CASE WHEN ok THEN event_count::DOUBLE END, CASE WHEN ok THEN {p} END)
+      / nullif(sqrt(regr_sxx(CASE WHEN ok THEN event_count::DOUBLE END, CASE WHEN ok THEN {p} END)
+        * regr_syy(CASE WHEN ok THEN event_count::DOUBLE END, CASE WHEN ok THEN {p} END)), 0) AS r,
+    regr_slope(CASE WHEN ok THEN event_count::DOUBLE END, CASE WHEN ok THEN {p} END) AS slope,
+    regr_intercept(CASE WHEN ok THEN event_count::DOUBLE END, CASE WHEN ok THEN {p} END) AS intercept
+  FROM c GROUP BY station_id""" for pos, p in enumerate(PREDICTORS))}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id
+    ORDER BY (r IS NULL), abs(r) DESC, pos) AS rn FROM fits)
+SELECT station_id,
+  CASE WHEN n >= 2 AND r IS NOT NULL THEN predictor END AS predictor,
+  CASE WHEN n >= 2 AND r IS NOT NULL THEN r END AS r,
+  CASE WHEN n >= 2 AND r IS NOT NULL THEN slope END AS slope,
+  CASE WHEN n >= 2 AND r IS NOT NULL THEN intercept END AS intercept,
+  n::BIGINT AS n,
+  CASE WHEN n < 2 THEN 'too_few_rows' WHEN r IS NULL THEN 'no_variance' ELSE 'ok' END AS status
+FROM ranked WHERE rn = 1"""

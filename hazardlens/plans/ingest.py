@@ -170,3 +170,29 @@ def read_current(spark: SparkSession, folder: str, name: str, out_dir: str | Non
 def dedupe_check(df: DataFrame, key: list[str]) -> DataFrame:
     """Keys that occur more than once (empty when the key is unique)."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
+def _refresh_counts_sql() -> str:
+    from hazardlens.operators.boundaries import BOUNDARIES_CLEAN_SQL
+    from hazardlens.operators.readings import CURRENT_READINGS_SQL, READINGS_CLEAN_SQL
+
+    clean = incidents.CLEAN_EVENTS_SQL
+    return f"""
+WITH ev AS ({clean})
+SELECT 'boundaries_clean' AS table_name, (SELECT count(*) FROM ({BOUNDARIES_CLEAN_SQL}))::BIGINT AS row_count
+UNION ALL SELECT 'boundaries_quarantine',
+  ((SELECT count(*) FROM boundary_features) - (SELECT count(*) FROM ({BOUNDARIES_CLEAN_SQL})))::BIGINT
+UNION ALL SELECT 'events_clean', (SELECT count(*) FROM ev)::BIGINT
+UNION ALL SELECT 'events_quarantine',
+  ((SELECT count(*) FROM disaster_events) - (SELECT count(*) FROM ev))::BIGINT
+UNION ALL SELECT 'month_cube',
+  (SELECT count(*) FROM (SELECT DISTINCT event_year, month_no, category FROM ev))::BIGINT
+UNION ALL SELECT 'readings_current', (SELECT count(*) FROM ({CURRENT_READINGS_SQL}))::BIGINT
+UNION ALL SELECT 'readings_quarantine',
+  (SELECT count(*) FROM ({READINGS_CLEAN_SQL})
+   WHERE month_no IS NULL OR station_id IS NULL OR obs_year IS NULL)::BIGINT
+UNION ALL SELECT 'region_cube',
+  (SELECT count(*) FROM (SELECT DISTINCT region_key, category FROM ev))::BIGINT"""
+
+
+REFRESH_COUNTS_SQL = _refresh_counts_sql()
