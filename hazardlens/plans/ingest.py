@@ -30,7 +30,6 @@ BOUNDARIES_CLEAN = "boundaries_clean"
 BOUNDARIES_QUARANTINE = "boundaries_quarantine"
 MONTH_CUBE = "month_cube"
 REGION_CUBE = "region_cube"
-INCIDENTS_CURRENT = "incidents_current"
 INCIDENT_PARTS = "incident_parts"
 INCIDENT_FILES = "incident_files"
 COMPACT_AFTER = 32  # merge the upsert's parts once they span more folders than this
@@ -96,8 +95,9 @@ def upsert_disaster_events(spark: SparkSession, folder: str, out_dir: str | None
     Only input files not merged before are read: their reports are reduced to one
     winner per incident and stored as one part, recorded under each file's
     fingerprint. Merging the same files again adds nothing, and files that arrive
-    later are merged on the next run. The current table is the merge of all parts,
-    written as a new version.
+    later are merged on the next run. The current table is the merge of the
+    committed parts, so a run costs its new files, not a rewrite of the whole table;
+    once the parts span too many folders they are compacted into one.
     """
     store = store_for(spark, folder, out_dir)
     reports = inputs.events(spark, folder)
@@ -111,9 +111,7 @@ def upsert_disaster_events(spark: SparkSession, folder: str, out_dir: str | None
         store.commit(run_id, [(INCIDENT_FILES, fingerprints[f], path) for f in new])
     schema = _incident_part_schema(spark)
     store.compact(INCIDENT_FILES, schema, incidents.merge_latest, COMPACT_AFTER)
-    parts = store.read_parts(INCIDENT_FILES, schema)
-    paths = _write_all(store, {INCIDENTS_CURRENT: incidents.merge_latest(parts)})
-    return spark.read.parquet(paths[INCIDENTS_CURRENT])
+    return store.read_merged(INCIDENT_FILES, schema, incidents.merge_latest)
 
 
 def _incident_part_schema(spark: SparkSession) -> T.StructType:

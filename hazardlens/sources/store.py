@@ -155,6 +155,20 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_merged(
+        self, name: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The merged view of a part-wise table.
+
+        Every part (and every compacted folder) already holds one row per key, so a
+        table held in a single folder is read as it is, without another shuffle.
+        """
+        folders = sorted(set(self.committed_parts(name).values()))
+        if not folders:
+            return merge(self.spark.createDataFrame([], schema))
+        parts = self.spark.read.schema(schema).parquet(*folders)
+        return parts if len(folders) == 1 else merge(parts)
+
     def compact(
         self,
         name: str,
