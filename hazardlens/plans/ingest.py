@@ -30,6 +30,7 @@ BOUNDARIES_CLEAN = "boundaries_clean"
 BOUNDARIES_QUARANTINE = "boundaries_quarantine"
 MONTH_CUBE = "month_cube"
 REGION_CUBE = "region_cube"
+EVENTS_SPLIT = "events_split"
 INCIDENT_PARTS = "incident_parts"
 INCIDENT_FILES = "incident_files"
 COMPACT_AFTER = 32  # merge the upsert's parts once they span more folders than this
@@ -65,12 +66,45 @@ def file_fingerprints(spark: SparkSession, df: DataFrame) -> dict[str, str]:
     return out
 
 
+EVENTS_CLEAN_SCHEMA = T.StructType(
+    [
+        T.StructField("incident_no", T.LongType()),
+        T.StructField("region_code", T.IntegerType()),
+        T.StructField("event_year", T.IntegerType()),
+        T.StructField("month_no", T.IntegerType()),
+        T.StructField("month_name", T.StringType()),
+        T.StructField("period", T.DateType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("region_name", T.StringType()),
+        T.StructField("region_key", T.StringType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("chronology", T.StringType()),
+    ]
+)
+EVENTS_QUARANTINE_SCHEMA = T.StructType(
+    list(SCHEMAS[DISASTER_EVENTS].fields) + [T.StructField("reason", T.StringType())]
+)
+# Tables stored as partitions of a wider write, read with their own columns.
+TABLE_SCHEMAS = {EVENTS_CLEAN: EVENTS_CLEAN_SCHEMA, EVENTS_QUARANTINE: EVENTS_QUARANTINE_SCHEMA}
+
+
+def _stage_events(store: TableStore, reports: DataFrame, run_id: str) -> dict[str, str]:
+    """One scan of the log writes both the clean table and the quarantine.
+
+    The flagged rows are written once, partitioned by status; each table is one
+    partition folder, read with its own declared columns.
+    """
+    base = store.stage(EVENTS_SPLIT, incidents.flag_events(reports), run_id, partition_by="status")
+    return {EVENTS_CLEAN: f"{base}/status=clean", EVENTS_QUARANTINE: f"{base}/status=quarantine"}
+
+
 def ingest_disaster_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned event table and its quarantine; return the cleaned table."""
     store = store_for(spark, folder, out_dir)
-    clean, quarantine = incidents.clean_events(inputs.events(spark, folder))
-    paths = _write_all(store, {EVENTS_CLEAN: clean, EVENTS_QUARANTINE: quarantine})
-    return spark.read.parquet(paths[EVENTS_CLEAN])
+    run_id = new_run_id()
+    paths = _stage_events(store, inputs.events(spark, folder), run_id)
+    store.commit(run_id, [(name, "", path) for name, path in paths.items()])
+    return store.read_path(paths[EVENTS_CLEAN], EVENTS_CLEAN_SCHEMA)
 
 
 def ingest_climate_months(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -134,22 +168,23 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | No
     features_raw = inputs.boundaries(spark, folder)
     run_id = new_run_id()
 
-    events_clean, events_quarantine = incidents.clean_events(events_raw)
     current, readings_quarantine = rd.current_readings(readings_raw)
     boundaries_clean, boundaries_quarantine = bnd.parse_boundaries(features_raw)
     first = {
-        EVENTS_CLEAN: events_clean,
-        EVENTS_QUARANTINE: events_quarantine,
         READINGS_CURRENT: current,
         READINGS_QUARANTINE: readings_quarantine,
         BOUNDARIES_CLEAN: boundaries_clean,
         BOUNDARIES_QUARANTINE: boundaries_quarantine,
     }
-    paths = _stage_concurrently(store, first, run_id)
-    written = spark.read.parquet(paths[EVENTS_CLEAN])
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        events_future = pool.submit(_stage_events, store, events_raw, run_id)
+        paths = _stage_concurrently(store, first, run_id)
+        paths.update(events_future.result())
+    written = store.read_path(paths[EVENTS_CLEAN], EVENTS_CLEAN_SCHEMA)
     cubes_ = {MONTH_CUBE: cubes.month_cube_of(written), REGION_CUBE: cubes.region_cube_of(written)}
     paths.update(_stage_concurrently(store, cubes_, run_id))
-    staged = [(name, "", paths[name]) for name in [*first, *cubes_]]
+    names = [EVENTS_CLEAN, EVENTS_QUARANTINE, *first, *cubes_]
+    staged = [(name, "", paths[name]) for name in names]
     manifest = store.commit(run_id, staged, count_rows=True)
     return manifest.select("table_name", "row_count").orderBy("table_name")
 
@@ -162,7 +197,7 @@ def _stage_concurrently(store: TableStore, tables: dict[str, DataFrame], run_id:
 
 def read_current(spark: SparkSession, folder: str, name: str, out_dir: str | None = None) -> DataFrame:
     """The current version of a table written from `folder`."""
-    return store_for(spark, folder, out_dir).read(name)
+    return store_for(spark, folder, out_dir).read(name, TABLE_SCHEMAS.get(name))
 
 
 def dedupe_check(df: DataFrame, key: list[str]) -> DataFrame:

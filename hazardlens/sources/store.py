@@ -80,13 +80,35 @@ class TableStore:
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
 
-    def stage(self, name: str, df: DataFrame, run_id: str, part_id: str = "") -> str:
-        """Write `df` to a fresh folder; it is not visible until committed."""
+    def stage(
+        self, name: str, df: DataFrame, run_id: str, part_id: str = "", partition_by: str | None = None
+    ) -> str:
+        """Write `df` to a fresh folder; it is not visible until committed.
+
+        With `partition_by`, each value's rows land in `<path>/<column>=<value>`, so
+        one scan can produce several tables that are committed separately.
+        """
         suffix = f"part={part_id}/" if part_id else ""
         path = f"{self.root}/tables/{name}/{suffix}run={run_id}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return path
 
+    def exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+    def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
+        """Read a committed folder; with a schema, only its columns (empty if absent)."""
+        if schema is None:
+            return self.spark.read.parquet(path)
+        if not self.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def commit(
         self, run_id: str, staged: list[tuple[str, str, str]], count_rows: bool = False
     ) -> DataFrame:
@@ -98,7 +120,9 @@ class TableStore:
                 name,
                 part_id,
                 path,
-                self.spark.read.parquet(path).count() if count_rows else None,
+                (self.spark.read.parquet(path).count() if self.exists(path) else 0)
+                if count_rows
+                else None,
                 now,
             )
             for name, part_id, path in staged
@@ -126,11 +150,11 @@ class TableStore:
         )
         return latest[0]["path"] if latest else None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"no committed table {name!r} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.read_path(path, schema)
 
     def committed_parts(self, name: str) -> dict[str, str]:
         """part_id -> path of every committed part of a part-wise table.
