@@ -200,11 +200,6 @@ def read_current(spark: SparkSession, folder: str, name: str, out_dir: str | Non
     return store_for(spark, folder, out_dir).read(name, TABLE_SCHEMAS.get(name))
 
 
-def dedupe_check(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keys that occur more than once (empty when the key is unique)."""
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-
-
 def _refresh_counts_sql() -> str:
     from hazardlens.operators.boundaries import BOUNDARIES_CLEAN_SQL
     from hazardlens.operators.readings import CURRENT_READINGS_SQL, READINGS_CLEAN_SQL

@@ -173,12 +173,6 @@ class TableStore:
         )
         return {r["part_id"]: r["path"] for r in rows}
 
-    def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
-        paths = sorted(set(self.committed_parts(name).values()))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def read_merged(
         self, name: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

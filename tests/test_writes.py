@@ -37,7 +37,8 @@ def test_ingest_readings_matches_sql(spark, out_dir):
     current = ingest.ingest_climate_months(spark, folder, out_dir)
     want = duck(folder).execute(rd.CURRENT_READINGS_SQL).df()
     assert_same_rows(current.toPandas(), want)
-    assert ingest.dedupe_check(current, ["station_id", "obs_year", "month_no"]).count() == 0
+    key = ["station_id", "obs_year", "month_no"]
+    assert current.groupBy(*key).count().where("count > 1").count() == 0
 
 
 def _brute_force_boundaries(folder):
