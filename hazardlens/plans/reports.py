@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,12 +97,18 @@ def disaster_forecast_report(
     last = series.groupBy(KEY).agg(F.max("period").alias("last_period"))
     model_rows = models.join(last, KEY)
     steps = smoothing.forecast(model_rows, KEY, h)
-    steps_path = store.stage("forecast_steps", steps, run_id)
-    acc_path = store.stage(
-        "forecast_accuracy", smoothing.accuracy(smoothing.states(refit, KEY), KEY), run_id
-    )
-    outlook = fc.risk_outlook(spark.read.parquet(steps_path), KEY, high, medium)
-    outlook_path = store.stage("forecast_outlook", outlook, run_id)
+    accuracy = smoothing.accuracy(smoothing.states(refit, KEY), KEY)
+
+    def steps_then_outlook() -> tuple[str, str]:
+        steps_path = store.stage("forecast_steps", steps, run_id)
+        outlook = fc.risk_outlook(spark.read.parquet(steps_path), KEY, high, medium)
+        return steps_path, store.stage("forecast_outlook", outlook, run_id)
+
+    # The accuracy table and the forecast chain are independent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        chain = pool.submit(steps_then_outlook)
+        acc_path = store.stage("forecast_accuracy", accuracy, run_id)
+        steps_path, outlook_path = chain.result()
     store.commit(
         run_id,
         [
