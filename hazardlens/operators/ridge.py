@@ -326,3 +326,80 @@ def ridge_effects(raw: DataFrame, folds: int = 10) -> DataFrame:
 def ridge_by_region(raw: DataFrame, stations: DataFrame, lam: float = 1.0) -> DataFrame:
     joined = with_region(clean_readings(raw), stations)
     return ridge_by_key(joined, by=("region_code",), lam=lam)
+
+
+# ---- The same results in DuckDB SQL, used by the tests: correlation-form moments
+# per group, then (R + (lambda / s_y) I) b = r solved by Cramer's rule, with 4x4
+# determinants written out over the 24 permutations. Assumes no constant predictor. ----
+
+
+def _det_sql(entry) -> str:
+    from itertools import permutations
+
+    terms = []
+    for perm in permutations(range(4)):
+        inversions = sum(1 for i in range(4) for j in range(i + 1, 4) if perm[i] > perm[j])
+        sign = "-" if inversions % 2 else "+"
+        terms.append(sign + " " + " * ".join(f"({entry(i, perm[i])})" for i in range(4)))
+    return "(" + " ".join(terms) + ")"
+
+
+def _ridge_sql(lam: float, by: str | None) -> str:
+    from hazardlens.operators.readings import READINGS_CLEAN_SQL
+
+    xs = list(MEASURES)
+    key = f"{by}, " if by else ""
+    group = f"GROUP BY {by}" if by else ""
+    source = (
+        f"SELECT s.{by}, c.* FROM ({READINGS_CLEAN_SQL}) c JOIN weather_stations s USING (station_id)"
+        if by
+        else READINGS_CLEAN_SQL
+    )
+    ok = " AND ".join(f"{c} IS NOT NULL" for c in VARIABLES)
+    stats = [f"count(*) FILTER (WHERE ok) AS n", "avg(y) AS my", "sqrt(var_pop(y)) AS sy"]
+    for i, a in enumerate(xs):
+        stats.append(f"avg({a}) AS m{i}")
+        stats.append(f"sqrt(var_pop({a})) AS s{i}")
+        stats.append(f"covar_pop({a}, y) / nullif(sqrt(var_pop({a}) * var_pop(y)), 0) AS r{i}")
+        for j in range(i + 1, len(xs)):
+            b = xs[j]
+            stats.append(
+                f"covar_pop({a}, {b}) / nullif(sqrt(var_pop({a}) * var_pop({b})), 0) AS c{i}{j}"
+            )
+
+    def a_entry(i, j):
+        if i == j:
+            return f"1.0 + {lam!r} / sy"
+        return f"c{min(i, j)}{max(i, j)}"
+
+    det = _det_sql(a_entry)
+    solved = []
+    for k in range(4):
+        num = _det_sql(lambda i, j, k=k: f"r{i}" if j == k else a_entry(i, j))
+        solved.append(f"{num} / {det} * sy / s{k} AS beta{k}")
+    terms = [("intercept", "my - (" + " + ".join(f"beta{k} * m{k}" for k in range(4)) + ")")]
+    terms += [(x, f"beta{k}") for k, x in enumerate(xs)]
+    return f"""
+WITH rows_ AS (
+  SELECT {key}({ok}) AS ok,
+    CASE WHEN {ok} THEN event_count::DOUBLE END AS y,
+    {", ".join(f"CASE WHEN {ok} THEN {x} END AS {x}" for x in xs)}
+  FROM ({source})),
+m AS (SELECT {key}{", ".join(stats)} FROM rows_ {group}),
+b AS (SELECT *, {", ".join(solved)} FROM m)
+""" + "\nUNION ALL ".join(
+        f"SELECT {key}'{t}' AS term, {expr} AS coefficient, n FROM b" for t, expr in terms
+    )
+
+
+RIDGE_FIXED_PENALTY_SQL = f"""
+SELECT term, coefficient, 1.0 AS lambda, n::BIGINT AS n FROM ({_ridge_sql(1.0, None)})
+WHERE n >= 2 AND coefficient IS NOT NULL"""
+
+RIDGE_BY_REGION_SQL = f"""
+SELECT region_code, term,
+  CASE WHEN n >= 2 AND coefficient IS NOT NULL THEN coefficient END AS coefficient,
+  n::BIGINT AS n,
+  CASE WHEN n < 2 THEN 'too_few_rows' WHEN coefficient IS NULL THEN 'constant_response'
+       ELSE 'ok' END AS status
+FROM ({_ridge_sql(1.0, "region_code")})"""
