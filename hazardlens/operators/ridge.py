@@ -403,3 +403,111 @@ SELECT region_code, term,
   CASE WHEN n < 2 THEN 'too_few_rows' WHEN coefficient IS NULL THEN 'constant_response'
        ELSE 'ok' END AS status
 FROM ({_ridge_sql(1.0, "region_code")})"""
+
+
+def _moments_sql(xs: list[str]) -> list[str]:
+    """Aggregates over analysis rows (y and the measures) in correlation form."""
+    stats = ["count(*) AS n", "avg(y) AS my", "sqrt(var_pop(y)) AS sy"]
+    for i, a in enumerate(xs):
+        stats.append(f"avg({a}) AS m{i}")
+        stats.append(f"sqrt(var_pop({a})) AS s{i}")
+        stats.append(f"covar_pop({a}, y) / nullif(sqrt(var_pop({a}) * var_pop(y)), 0) AS r{i}")
+        for j in range(i + 1, len(xs)):
+            stats.append(
+                f"covar_pop({a}, {xs[j]}) / nullif(sqrt(var_pop({a}) * var_pop({xs[j]})), 0) AS c{i}{j}"
+            )
+    return stats
+
+
+def _betas_sql(lam: str) -> list[str]:
+    """beta_k by Cramer's rule from correlation-form moments at penalty column `lam`."""
+
+    def a_entry(i, j):
+        return f"1.0 + {lam} / sy" if i == j else f"c{min(i, j)}{max(i, j)}"
+
+    det = _det_sql(a_entry)
+    return [
+        f"{_det_sql(lambda i, j, k=k: f'r{i}' if j == k else a_entry(i, j))} / {det} * sy / s{k} AS beta{k}"
+        for k in range(4)
+    ]
+
+
+def _cv_sql() -> str:
+    from hazardlens.operators.readings import READINGS_CLEAN_SQL
+
+    xs = list(MEASURES)
+    ok = " AND ".join(f"{c} IS NOT NULL" for c in VARIABLES)
+    moments = ", ".join(_moments_sql(xs))
+    fitted = " + ".join(f"f.beta{k} * r.{x}" for k, x in enumerate(xs))
+    return f"""
+WITH rows_ AS (
+  SELECT station_id % 10 AS fold, event_count::DOUBLE AS y, {", ".join(xs)}
+  FROM ({READINGS_CLEAN_SQL}) WHERE {ok}),
+folds AS (SELECT DISTINCT fold FROM rows_),
+tm AS (
+  SELECT f.fold AS held, {moments}
+  FROM folds f JOIN rows_ ON rows_.fold <> f.fold GROUP BY f.fold),
+allm AS (SELECT {moments} FROM rows_),
+path AS (
+  SELECT t.i AS lambda_index,
+    greatest(abs(r0), abs(r1), abs(r2), abs(r3)) * sy / 0.001
+      * pow(CASE WHEN n < 4 THEN 0.01 ELSE 0.0001 END, (t.i - 1) / 99.0) AS lam
+  FROM allm CROSS JOIN range(1, 101) t(i)
+  WHERE n >= 2 AND (SELECT count(*) FROM folds) >= 2),
+fits AS (
+  SELECT p.lambda_index, p.lam, tm.held, {", ".join(_betas_sql("p.lam"))}, tm.my,
+    {", ".join(f"tm.m{k}" for k in range(4))}
+  FROM path p CROSS JOIN tm),
+scored AS (
+  SELECT f.lambda_index, f.lam,
+    sum(power(r.y - (f.my - ({" + ".join(f"f.beta{k} * f.m{k}" for k in range(4))})) - ({fitted}), 2))
+      / count(*) AS cv_error
+  FROM fits f JOIN rows_ r ON r.fold = f.held GROUP BY f.lambda_index, f.lam)
+SELECT lambda_index::INT AS lambda_index, lam AS "lambda", cv_error,
+  row_number() OVER (ORDER BY cv_error, lam DESC) = 1 AS chosen
+FROM scored"""
+
+
+RIDGE_CROSS_VALIDATION_SQL = _cv_sql()
+
+
+def _chosen_fit_sql() -> str:
+    xs = list(MEASURES)
+    return f"""
+WITH cv AS ({RIDGE_CROSS_VALIDATION_SQL}),
+pick AS (SELECT "lambda" AS lam, cv_error FROM cv WHERE chosen),
+allm AS (
+  SELECT {", ".join(_moments_sql(xs))}
+  FROM (SELECT event_count::DOUBLE AS y, {", ".join(xs)} FROM ({_clean_sql()})
+        WHERE {" AND ".join(f"{c} IS NOT NULL" for c in VARIABLES)})),
+fit AS (SELECT pick.lam, pick.cv_error, allm.*, {", ".join(_betas_sql("pick.lam"))}
+        FROM pick CROSS JOIN allm)"""
+
+
+def _clean_sql() -> str:
+    from hazardlens.operators.readings import READINGS_CLEAN_SQL
+
+    return READINGS_CLEAN_SQL
+
+
+RIDGE_COEFFICIENTS_SQL = _chosen_fit_sql() + "\n" + "\nUNION ALL ".join(
+    [
+        "SELECT 'intercept' AS term, my - ("
+        + " + ".join(f"beta{k} * m{k}" for k in range(4))
+        + ") AS coefficient, lam AS \"lambda\", cv_error FROM fit"
+    ]
+    + [f"SELECT '{x}', beta{k}, lam, cv_error FROM fit" for k, x in enumerate(MEASURES)]
+)
+
+RIDGE_EFFECTS_SQL = _chosen_fit_sql() + """,
+eff AS (
+""" + "\nUNION ALL ".join(
+    f"SELECT '{x}' AS predictor, {k} AS pos, beta{k} AS coefficient, beta{k} * s{k} / sy AS standardized FROM fit"
+    for k, x in enumerate(MEASURES)
+) + """)
+SELECT predictor, coefficient,
+  CASE WHEN coefficient > 0 THEN 'positive' WHEN coefficient < 0 THEN 'negative' ELSE 'zero' END
+    AS direction,
+  standardized,
+  row_number() OVER (ORDER BY abs(standardized) DESC NULLS LAST, pos)::INT AS strength_rank
+FROM eff"""
