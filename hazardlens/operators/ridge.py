@@ -432,9 +432,11 @@ def _betas_sql(lam: str) -> list[str]:
     ]
 
 
-def _cv_sql() -> str:
+def _cv_sql(source: str | None = None) -> str:
+    """Cross-validation path over the analysis rows of `source` (cleaned readings)."""
     from hazardlens.operators.readings import READINGS_CLEAN_SQL
 
+    source = source or READINGS_CLEAN_SQL
     xs = list(MEASURES)
     ok = " AND ".join(f"{c} IS NOT NULL" for c in VARIABLES)
     moments = ", ".join(_moments_sql(xs))
@@ -442,7 +444,7 @@ def _cv_sql() -> str:
     return f"""
 WITH rows_ AS (
   SELECT station_id % 10 AS fold, event_count::DOUBLE AS y, {", ".join(xs)}
-  FROM ({READINGS_CLEAN_SQL}) WHERE {ok}),
+  FROM ({source}) WHERE {ok}),
 folds AS (SELECT DISTINCT fold FROM rows_),
 tm AS (
   SELECT f.fold AS held, {moments}
@@ -471,14 +473,16 @@ FROM scored"""
 RIDGE_CROSS_VALIDATION_SQL = _cv_sql()
 
 
-def _chosen_fit_sql() -> str:
+def _chosen_fit_sql(source: str | None = None) -> str:
+    """The model at the chosen penalty over the analysis rows of `source`."""
     xs = list(MEASURES)
+    source = source or _clean_sql()
     return f"""
-WITH cv AS ({RIDGE_CROSS_VALIDATION_SQL}),
+WITH cv AS ({_cv_sql(source)}),
 pick AS (SELECT "lambda" AS lam, cv_error FROM cv WHERE chosen),
 allm AS (
   SELECT {", ".join(_moments_sql(xs))}
-  FROM (SELECT event_count::DOUBLE AS y, {", ".join(xs)} FROM ({_clean_sql()})
+  FROM (SELECT event_count::DOUBLE AS y, {", ".join(xs)} FROM ({source})
         WHERE {" AND ".join(f"{c} IS NOT NULL" for c in VARIABLES)})),
 fit AS (SELECT pick.lam, pick.cv_error, allm.*, {", ".join(_betas_sql("pick.lam"))}
         FROM pick CROSS JOIN allm)"""
@@ -511,3 +515,25 @@ SELECT predictor, coefficient,
   standardized,
   row_number() OVER (ORDER BY abs(standardized) DESC NULLS LAST, pos)::INT AS strength_rank
 FROM eff"""
+
+
+def _report_sql() -> str:
+    from hazardlens.operators.readings import CURRENT_READINGS_SQL
+
+    best = (
+        "CASE WHEN abs(r0) >= greatest(abs(r1), abs(r2), abs(r3)) THEN 0 "
+        "WHEN abs(r1) >= greatest(abs(r2), abs(r3)) THEN 1 "
+        "WHEN abs(r2) >= abs(r3) THEN 2 ELSE 3 END"
+    )
+    rows_ = [
+        "SELECT 'intercept' AS term, NULL::DOUBLE AS r_with_response, false AS is_strongest, my - ("
+        + " + ".join(f"beta{k} * m{k}" for k in range(4))
+        + ') AS coefficient, lam AS "lambda", cv_error, n::BIGINT AS n FROM fit WHERE n >= 2'
+    ] + [
+        f"SELECT '{x}', r{k}, ({best}) = {k}, beta{k}, lam, cv_error, n::BIGINT FROM fit WHERE n >= 2"
+        for k, x in enumerate(MEASURES)
+    ]
+    return _chosen_fit_sql(CURRENT_READINGS_SQL) + "\n" + "\nUNION ALL ".join(rows_)
+
+
+CLIMATE_REGRESSION_REPORT_SQL = _report_sql()

@@ -57,3 +57,12 @@ def test_forecast_report_is_consistent_with_its_models(spark, out_dir):
     assert out.where("tier is null").count() == 0
     for table in ("forecast_series", "forecast_accuracy", "forecast_outlook"):
         assert store.current_path(table) is not None
+
+
+def test_climate_report_matches_sql(spark, out_dir):
+    from tests.frames import assert_same_rows, duck
+
+    folder = os.path.join(data_root(), "odd")
+    got = reports.climate_regression_report(spark, folder, out_dir).toPandas()
+    want = duck(folder).execute(ridge.CLIMATE_REGRESSION_REPORT_SQL).df()
+    assert_same_rows(got, want)
