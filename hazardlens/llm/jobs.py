@@ -6,10 +6,10 @@ the operators themselves return texts, spans and token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import byte_bpe, mixing, token_counts
+from hazardlens.llm import byte_bpe, mixing, personal_data, token_counts
 from hazardlens.llm.scratch import shared_path
 
 
@@ -51,3 +51,27 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans as text."""
+    names = F.array(*map(F.lit, (*personal_data.KINDS, personal_data.FOUND)))
+
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", F.get(names, span["kind"]), span["start"], span["end"])
+
+    found = F.transform(
+        "found", lambda s: F.struct(s["start"].alias("start"), F.lit(len(personal_data.KINDS)).alias("kind"), s["end"].alias("end"))
+    )
+    every = F.array_sort(F.concat("formed", found))
+    rows = personal_data.find_personal_data(_read(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.transform("formed", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, number))).cast("long").alias(f"n_{kind}")
+        for number, kind in enumerate(personal_data.KINDS)
+    ]
+    return rows.select(
+        "doc_id", *counts,
+        F.sha2(F.array_join(F.transform("formed", written), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(every, written), ",").alias("spans"),
+    )
