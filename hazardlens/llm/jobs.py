@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import byte_bpe, mixing, personal_data, token_counts
+from hazardlens.llm import byte_bpe, mixing, personal_data, quality_rules, token_counts
 from hazardlens.llm.scratch import shared_path
 
 
@@ -75,3 +75,12 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.transform("formed", written), ","), 256).alias("base_sha256"),
         F.array_join(F.transform(every, written), ",").alias("spans"),
     )
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is worth keeping."""
+    judged = quality_rules.judge(_read(spark, folder, "documents").select("doc_id", "text", "lang"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "log_perplexity", "lang",
+    )
