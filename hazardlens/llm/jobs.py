@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import byte_bpe, mixing, personal_data, quality_rules, token_counts
+from hazardlens.llm import byte_bpe, mixing, neighbours, personal_data, quality_rules, token_counts
 from hazardlens.llm.scratch import shared_path
 
 
@@ -84,3 +84,9 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "log_perplexity", "lang",
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = _read(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))

@@ -102,31 +102,53 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ..
 
 
 class ByteModel:
-    """Language -> sorted arrays; scores words by the sum of their log probabilities."""
+    """Scores words by the sum of their log probabilities.
+
+    Every language has arrays of its own, and one more set holds all languages together.
+    That one gets a share of FOREIGN in each word's probability, so a passage quoted from
+    another language does not make a text look like noise.
+    """
+
+    FOREIGN = 0.1
 
     def __init__(self, counted: pa.Table):
-        langs = counted["lang"].to_pylist()
         rows = defaultdict(list)
-        for row, lang in enumerate(langs):
+        for row, lang in enumerate(counted["lang"].to_pylist()):
             rows[lang].append(row)
-        self.tables = {}
-        for lang, own in rows.items():
-            part = counted.take(pa.array(own)).sort_by("gram")
-            self.tables[lang] = estimate(part["gram"].to_numpy(), part["n"].to_numpy())
+        self.languages = {
+            lang: self._tables(counted.take(pa.array(own))) for lang, own in rows.items()
+        }
+        self.together = self._tables(counted)
+
+    @staticmethod
+    def _tables(counted: pa.Table) -> list[tuple[np.ndarray, ...]]:
+        if not counted.num_rows:
+            return []
+        added = counted.group_by("gram").aggregate([("n", "sum")]).sort_by("gram")
+        return estimate(added["gram"].to_numpy(), added["n_sum"].to_numpy())
+
+    @staticmethod
+    def _logs(tables: list[tuple[np.ndarray, ...]], grams: np.ndarray) -> np.ndarray:
+        """Log probability of each n-gram's last byte, by the longest form that is stored."""
+        scores, left = np.zeros(len(grams)), np.arange(len(grams))
+        for order, (keys, logs, contexts, rests) in zip(range(ORDER, 0, -1), tables, strict=False):
+            key = grams[left] & (1 << 8 * order) - 1
+            at, found = _find(keys, key)
+            scores[left[found]] += logs[at[found]]
+            left, key = left[~found], key[~found]
+            at, found = _find(contexts, key >> 8)
+            scores[left[found]] += rests[at[found]]
+        scores[left] -= np.log(256)
+        return scores
 
     def score(self, lang: str | None, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word; -log 256 a byte in a language never counted."""
         grams, sizes = word_grams(words)
-        scores, open_ = np.zeros(len(grams)), np.arange(len(grams))
-        for order, (keys, logs, contexts, rests) in zip(range(ORDER, 0, -1), self.tables.get(lang, ()), strict=False):
-            key = grams[open_] & (1 << 8 * order) - 1
-            at, found = _find(keys, key)
-            scores[open_[found]] += logs[at[found]]
-            open_, key = open_[~found], key[~found]
-            at, found = _find(contexts, key >> 8)
-            scores[open_[found]] += rests[at[found]]
-        scores[open_] -= np.log(256)
-        return np.add.reduceat(scores, np.cumsum(sizes) - sizes)
+        starts = np.cumsum(sizes) - sizes
+        own, every = (
+            np.add.reduceat(self._logs(tables, grams), starts)
+            for tables in (self.languages.get(lang, []), self.together)
+        )
+        return np.logaddexp(own + np.log(1 - self.FOREIGN), every + np.log(self.FOREIGN))
 
 
 def fit(df: DataFrame, text: str = "text", lang: str = "lang") -> ByteModel:

@@ -25,7 +25,7 @@ MOST_REPEATED = 30
 #: Width of a language's band: so many times the distance from its median to its
 #: quartile, and at least this much (in nats a byte), plus an allowance for short texts,
 #: whose perplexity varies more.
-SPREADS, LEAST_WIDTH, SHORT_TEXT = 6.0, 0.3, 3.0
+SPREADS, LEAST_WIDTH, SHORT_TEXT = 6.0, 0.6, 3.0
 
 SPACES, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 
