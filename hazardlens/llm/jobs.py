@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import byte_bpe, mixing, neighbours, personal_data, quality_rules, token_counts
+from hazardlens.llm import byte_bpe, mixing, neighbours, personal_data, quality_rules, repeats, token_counts
 from hazardlens.llm.scratch import shared_path
 
 
@@ -90,3 +90,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = _read(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that an earlier one holds."""
+    rows = repeats.remove_repeats(_read(spark, folder, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return rows.select(
+        "doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
