@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import byte_bpe, mixing, neighbours, personal_data, quality_rules, repeats, token_counts
+from hazardlens.llm import byte_bpe, mixing, neighbours, ngram_join, personal_data, quality_rules, repeats, token_counts
 from hazardlens.llm.scratch import shared_path
 
 
@@ -100,3 +100,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.near_duplicates(_read(spark, folder, "documents"), words=3, percent=90)
