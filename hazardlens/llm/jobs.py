@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import byte_bpe, mixing, neighbours, ngram_join, personal_data, quality_rules, repeats, token_counts
+from hazardlens.llm import byte_bpe, line_dedup, mixing, neighbours, ngram_join, personal_data, quality_rules, repeats, token_counts
 from hazardlens.llm.scratch import shared_path
 
 
@@ -105,3 +105,10 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.near_duplicates(_read(spark, folder, "documents"), words=3, percent=90)
+
+
+def remove_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    rows = line_dedup.remove_repeated_lines(documents)
+    return rows.select("doc_id", "n_removed", F.sha2("text", 256).alias("text_sha256"), "text")
