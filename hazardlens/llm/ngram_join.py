@@ -10,8 +10,8 @@ Listing all pairs of a group of copies would take its size squared. Instead:
 2. Of the documents that share a token in the first order, each is compared with the one
    of smallest id only, their leader. Two documents linked with one leader are connected.
 3. A link can then only be missing where one of its two documents is not linked with the
-   leader both have. Those documents meet all others of that leader with which they share
-   a token in the second order too, and are compared with each of them.
+   leader both have. Those documents are paired with the others that share the token, and
+   the pairs that pass the second filter are compared too.
 
 So no link between components is lost. Tokens in a large part of all documents, such as
 those of a passage that many quote, go last in both orders.
@@ -32,11 +32,11 @@ from hazardlens.llm.shingles import shingle_sets
 
 #: A token counts as common from one in so many documents on. There are at most this many
 #: times the mean set size of such tokens, at any corpus size, so each task can have them.
-COMMON = 200
+COMMON = 1000
 #: Texts whose sets a task holds at once.
 ROWS = 2000
-#: Members of one leader that are compared in one task.
-MEMBERS = 2048
+#: Documents in a block when pairs are compared.
+BLOCK = 1024
 
 
 def _common_tokens(texts: DataFrame, words: int) -> np.ndarray:
@@ -47,10 +47,9 @@ def _common_tokens(texts: DataFrame, words: int) -> np.ndarray:
     """
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                rows = batch.column(0).slice(start, ROWS)
-                tokens, counts = np.unique(shingle_sets(rows.to_pylist(), words).hashes, return_counts=True)
-                keep = (counts > 1) & (counts * COMMON >= len(rows))
+            if batch.num_rows:
+                tokens, counts = np.unique(shingle_sets(batch.column(0).to_pylist(), words).hashes, return_counts=True)
+                keep = (counts > 2) & (counts * COMMON >= batch.num_rows)
                 yield pa.RecordBatch.from_arrays([pa.array(tokens[keep].view(np.int64)), pa.array(counts[keep])], ["token", "n"])
 
     counted = texts.select("text").mapInArrow(often, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -88,14 +87,15 @@ def _prefixes(texts: DataFrame, words: int, percent: int, common: np.ndarray) ->
 def _similar(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The rows (a, b) of `pairs` whose sets are similar enough.
 
-    Every document's set goes once to each b that it is paired with. A b with many
-    partners is compared with them in several tasks.
+    Documents are dealt to blocks of about BLOCK, and a task compares the pairs of two
+    blocks. So a set travels once for each block that holds partners of it, not for each
+    partner, and a task holds two blocks at most.
     """
-    load = pairs.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("slices"))
-    dealt = pairs.join(load, "b")
-    of_a = dealt.select(F.col("a").alias("doc_id"), "b", F.pmod(F.xxhash64("a"), "slices").cast("int").alias("slice"))
-    of_b = load.select(F.col("b").alias("doc_id"), "b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    places = of_a.unionByName(of_b).groupBy("doc_id").agg(F.collect_list(F.struct("b", "slice")).alias("places"))
+    pairs = saved(pairs, "candidate-pairs")
+    blocks = pairs.select("a").union(pairs.select("b")).distinct().count() // BLOCK + 1
+    pairs = pairs.withColumns({x: F.pmod(F.xxhash64(of), F.lit(blocks)).cast("int") for x, of in (("p", "a"), ("q", "b"))})
+    both = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "p", "q")
+    places = both.groupBy("doc_id").agg(F.collect_set(F.struct("p", "q")).alias("places"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,23 +105,19 @@ def _similar(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
                 own = [sets.hashes[a:b].tobytes() for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["places"], pa.array(own, pa.binary())], ["doc_id", "places", "tokens"])
 
-    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        target, found = key[0].as_py(), []
-        docs = rows["doc_id"].to_pylist()
-        sets = [np.frombuffer(x, np.uint64) for x in rows["tokens"].to_pylist()]
-        whole = sets[docs.index(target)]
-        for doc, own in zip(docs, sets, strict=True):
-            if doc != target and len(own) * 100 >= percent * len(whole) and len(whole) * 100 >= percent * len(own):
-                at = np.minimum(np.searchsorted(whole, own), len(whole) - 1)
-                both = int(np.count_nonzero(whole[at] == own))
-                if 100 * both >= percent * (len(own) + len(whole) - both):
-                    found.append(doc)
-        return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array([target] * len(found), pa.int64())})
-
-    sets = texts.join(places, "doc_id").mapInArrow(hashed, "doc_id long, places array<struct<b:long,slice:int>>, tokens binary")
-    return (
-        sets.select("doc_id", "tokens", F.inline("places")).groupBy("b", "slice").applyInArrow(compare, "a long, b long")
-    )
+    def compare(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        sets = {d: np.frombuffer(t, np.uint64) for d, t in zip(rows["doc_id"].to_pylist(), rows["tokens"].to_pylist(), strict=True)}
+        near = []
+        for a, b in zip(asked["a"].to_pylist(), asked["b"].to_pylist(), strict=True):
+            few, many = sorted((sets[a], sets[b]), key=len)
+            at = np.minimum(np.searchsorted(many, few), len(many) - 1)
+            both = int(np.count_nonzero(many[at] == few))
+            near.append(100 * both >= percent * (len(few) + len(many) - both))
+        return asked.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    sets = texts.join(places, "doc_id").mapInArrow(hashed, "doc_id long, places array<struct<p:int,q:int>>, tokens binary")
+    sets = sets.select("doc_id", "tokens", F.inline("places"))
+    return sets.groupBy("p", "q").cogroup(pairs.groupBy("p", "q")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -144,11 +140,10 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str
         "set-classes",
     )
 
-    tokens = one_each.select("doc_id", F.explode("first").alias("token"))
+    tokens = one_each.select("doc_id", "n", F.explode("first").alias("token"))
     leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("docs")).where(F.col("docs") > 1)
-    followers = saved(
-        tokens.join(leaders, "token").where(F.col("doc_id") != F.col("leader")).select("doc_id", "leader").distinct(), "leaders"
-    )
+    shared = saved(tokens.join(leaders.drop("docs"), "token"), "shared-tokens")
+    followers = shared.where(F.col("doc_id") != F.col("leader"))
 
     def both_filters(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) of fitting sizes that share a token in the second order."""
@@ -157,21 +152,15 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str
         fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
         return pairs.where(fits & F.arrays_overlap("second_a", "second_b")).select("a", "b")
 
-    direct = saved(_similar(texts, both_filters(followers.toDF("a", "b")), words, percent), "links")
-    followed = followers.join(direct.toDF("doc_id", "leader").withColumn("linked", F.lit(True)), ["doc_id", "leader"], "left")
-    open_ = followed.groupBy("leader").agg(F.count("*").alias("docs"), F.count("linked").alias("linked"))
-    open_ = open_.where((F.col("docs") > 1) & (F.col("linked") < F.col("docs"))).select("leader")
-    members = saved(
-        followed.join(open_, "leader").join(one_each.select("doc_id", "n", "second"), "doc_id")
-        .select("doc_id", "leader", "linked", "n", F.explode("second").alias("token")),
-        "unlinked",
-    )
-    left = members.where(F.col("linked").isNull()).select("leader", "token", F.col("doc_id").alias("a"), F.col("n").alias("n_a"))
-    right = members.select("leader", "token", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "linked")
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    to_leaders = followers.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    direct = saved(_similar(texts, both_filters(to_leaders), words, percent), "links")
+    marked = followers.join(direct.toDF("doc_id", "leader").withColumn("linked", F.lit(True)), ["doc_id", "leader"], "left")
+    others = saved(marked.select("token", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "linked"), "followers")
+    unlinked = others.where(F.col("linked").isNull()).select("token", F.col("b").alias("a"), F.col("n_b").alias("n_a"))
     once = F.col("linked").isNotNull() | (F.col("a") > F.col("b"))
-    further = left.join(right, ["leader", "token"]).where((F.col("a") != F.col("b")) & fits & once).select("a", "b").distinct()
-    links = direct.unionByName(_similar(texts, saved(further, "further-pairs"), words, percent))
+    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    further = unlinked.join(others, "token").where((F.col("a") != F.col("b")) & once & fits).select("a", "b").distinct()
+    links = direct.unionByName(_similar(texts, both_filters(further), words, percent))
 
     component = connected(links.toDF("doc_id", "other"))
     return (

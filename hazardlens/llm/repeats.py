@@ -27,11 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEAST, GRAM = 50, 12
+LEAST, GRAM = 50, 20
 SPAN = LEAST - GRAM + 1
 
 #: Bytes of text per task. The number of tasks follows the size of the table.
-TASK_BYTES = 12 << 20
+TASK_BYTES = 5 << 20
 
 _LAST = 2**63 - 1
 _TOP = np.uint64(2**64 - 1)
@@ -45,11 +45,11 @@ def anchored_stretches(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     n = len(flat) - LEAST + 1
     if n < 1:
         return np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3))
-    padded = np.concatenate([flat, np.zeros(16, np.uint8)])
-    words = np.ndarray(len(flat), np.uint64, padded.data, 0, (1,))
-    tails = np.ndarray(len(flat), np.uint32, padded.data, 8, (1,))
-    best = words * np.uint64(0x9E3779B97F4A7C15)
-    best ^= (best >> np.uint64(29)) ^ tails * np.uint64(0xBF58476D1CE4E5B9)
+    padded = np.concatenate([flat, np.zeros(GRAM, np.uint8)])
+    best = np.zeros(len(flat), np.uint64)
+    for at in (0, 8, GRAM - 8):  # the string's bytes, eight at a time
+        best = (best ^ np.ndarray(len(flat), np.uint64, padded.data, at, (1,))) * np.uint64(0x9E3779B97F4A7C15)
+        best ^= best >> np.uint64(29)
     best *= np.uint64(0x94D049BB133111EB)
     best ^= best >> np.uint64(32)
     where = np.arange(len(flat), dtype=np.int32)
@@ -87,7 +87,8 @@ def _unpacked(table: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(x for x in table[name].to_pylist() if x), kind) for name, kind in kinds.items()]
 
 
-STRETCH = {"hashes": np.uint64, "docs": np.int64, "starts": np.int32, "sizes": np.int32}
+#: Within a part, 32 bits tell anchors apart well enough: a mix-up costs time, not results.
+STRETCH = {"hashes": np.uint32, "docs": np.int64, "starts": np.int32, "sizes": np.int32}
 SPANS = {"docs": np.int64, "starts": np.int32, "ends": np.int32}
 
 
@@ -221,7 +222,7 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
                 rows = batch.slice(start, 2000)
                 hashes, number, starts, sizes = anchored_stretches(*_flat(rows["text"]))
                 docs = rows["doc_id"].to_numpy()[number]
-                columns = [hashes, docs, starts.astype(np.int32), sizes.astype(np.int32)]
+                columns = [(hashes >> np.uint64(32)).astype(np.uint32), docs, starts.astype(np.int32), sizes.astype(np.int32)]
                 yield from _packed([*STRETCH], hashes % np.uint64(parts), columns).to_batches()
 
     def cut(texts: pa.Table, chosen: pa.Table) -> pa.Table:
