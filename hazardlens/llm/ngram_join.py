@@ -32,7 +32,7 @@ from hazardlens.llm.shingles import shingle_sets
 
 #: A token counts as common from one in so many documents on. There are at most this many
 #: times the mean set size of such tokens, at any corpus size, so each task can have them.
-COMMON = 1000
+COMMON = 2500
 #: Texts whose sets a task holds at once.
 ROWS = 2000
 #: Documents in a block when pairs are compared.
@@ -74,7 +74,7 @@ def _prefixes(texts: DataFrame, words: int, percent: int, common: np.ndarray) ->
                     high.append((own * (own >> np.uint64(31) | np.uint64(1))).sum().view(np.int64) if n else 0)
                     length = n - -(-percent * n // 100) + 1 if n else 0
                     first.append(own[np.lexsort((own, -sets.lengths[a:b], late[a:b]))[:length]].view(np.int64))
-                    second.append(own[np.argsort(late[a:b], kind="stable")[:length]].view(np.int64) >> 32)
+                    second.append(own[np.argsort(late[a:b], kind="stable")[: 2 * length - 1]].view(np.int64) >> 32)
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], pa.array(sizes), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(first, pa.list_(pa.int64())),
                      pa.array([s.astype(np.int32) for s in second], pa.list_(pa.int32()))],
@@ -146,11 +146,16 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str
     followers = shared.where(F.col("doc_id") != F.col("leader"))
 
     def both_filters(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) of fitting sizes that share a token in the second order."""
+        """Pairs (a, b) of fitting sizes that share enough tokens in the second order.
+
+        Similar sets share one token within their prefixes, and k within prefixes that
+        are k - 1 longer. The second ones are nearly twice as long, so k is their length.
+        """
         for side in ("a", "b"):
             pairs = pairs.join(one_each.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("second").alias(f"second_{side}")), side)
         fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-        return pairs.where(fits & F.arrays_overlap("second_a", "second_b")).select("a", "b")
+        enough = F.floor(F.least("n_a", "n_b") * (100 - percent) / 100) + 1
+        return pairs.where(fits & (F.size(F.array_intersect("second_a", "second_b")) >= enough)).select("a", "b")
 
     to_leaders = followers.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     direct = saved(_similar(texts, both_filters(to_leaders), words, percent), "links")
