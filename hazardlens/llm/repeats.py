@@ -78,7 +78,7 @@ def _packed(names: list[str], key: np.ndarray, columns: list[np.ndarray]) -> pa.
     """One row per value of `key`, holding the bytes of its part of every column."""
     order = np.argsort(key, kind="stable")
     keys, first = np.unique(key[order], return_index=True)
-    ends = [*first[1:], len(key)]
+    ends = np.append(first, len(key))[1:]
     parts = [[c[a:b].tobytes() for a, b in zip(first, ends, strict=True)] for c in (c[order] for c in columns)]
     return pa.table([pa.array(keys.astype(np.int64)), *(pa.array(p, pa.binary()) for p in parts)], names=["part", *names])
 
