@@ -9,14 +9,6 @@ from hazardlens.operators import cubes, rollups
 from hazardlens.plans import inputs
 
 
-def build_month_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return cubes.month_cube(inputs.events(spark, folder))
-
-
-def build_region_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return cubes.region_cube(inputs.events(spark, folder))
-
-
 def filtered_month_cube(
     spark: SparkSession, folder: str, year=None, month=None, category=None
 ) -> DataFrame:

@@ -224,3 +224,15 @@ UNION ALL SELECT 'region_cube',
 
 
 REFRESH_COUNTS_SQL = _refresh_counts_sql()
+
+
+def build_month_cube(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the month cube and return the written table."""
+    cube = cubes.month_cube(inputs.events(spark, folder))
+    return spark.read.parquet(_write_all(store_for(spark, folder, out_dir), {MONTH_CUBE: cube})[MONTH_CUBE])
+
+
+def build_region_cube(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the region cube and return the written table."""
+    cube = cubes.region_cube(inputs.events(spark, folder))
+    return spark.read.parquet(_write_all(store_for(spark, folder, out_dir), {REGION_CUBE: cube})[REGION_CUBE])

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hazardlens.functions.values import TIER_UNKNOWN
 from hazardlens.operators import correlation as corr
 from hazardlens.operators import forecasting as fc
 from hazardlens.operators import readings as rd
@@ -119,6 +120,14 @@ def disaster_forecast_report(
             ("forecast_outlook", "", outlook_path),
         ],
     )
-    return spark.read.parquet(outlook_path).join(
-        models.select(KEY, "damped", "alpha", "beta", "phi", "aicc"), KEY
+    # regions without a model keep their steps, with an unknown tier and the reason
+    every = models.select(
+        KEY, F.explode(F.sequence(F.lit(1), F.lit(h))).alias("step"), "status", "damped", "alpha", "beta", "phi", "aicc"
+    )
+    outlook = spark.read.parquet(outlook_path)
+    label = F.concat(F.lit(fc.OUTLOOK_LABEL), F.col("step").cast("string"))
+    return (
+        every.join(outlook, [KEY, "step"], "left")
+        .withColumns({"label": label, "tier": F.coalesce("tier", F.lit(TIER_UNKNOWN))})
+        .select(*outlook.columns, "damped", "alpha", "beta", "phi", "aicc", "status")
     )

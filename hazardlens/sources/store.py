@@ -132,10 +132,9 @@ class TableStore:
         return manifest
 
     def _entries(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:
+        if not self.exists(self.manifest_path):
             return None
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def current_path(self, name: str) -> str | None:
         entries = self._entries()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardlens.operators import readings, rollups
-from hazardlens.plans import climate_jobs, event_jobs, forecast_jobs
+from hazardlens.operators import cubes
+from hazardlens.plans import climate_jobs, event_jobs, forecast_jobs, inputs
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
 
@@ -44,7 +45,7 @@ def test_year_filter_reaches_the_scan(spark):
 
 
 def test_scans_read_only_needed_columns(spark):
-    plan = _plan(event_jobs.build_region_cube(spark, _folder()))
+    plan = _plan(cubes.region_cube(inputs.events(spark, _folder())))
     assert "ReadSchema: struct<hazard_type:string,region_name:string>" in plan
     plan = _plan(climate_jobs.kpi_summary(spark, _folder()))
     assert "ReadSchema: struct<event_count:bigint,temperature:double,rainfall:double>" in plan
@@ -66,7 +67,7 @@ def test_no_row_at_a_time_python(spark, job):
 
 
 @pytest.mark.parametrize(
-    "job", [event_jobs.build_month_cube, event_jobs.region_profile, climate_jobs.measure_summary],
+    "job", [event_jobs.filtered_month_cube, event_jobs.region_profile, climate_jobs.measure_summary],
     ids=lambda j: j.__name__,
 )
 def test_aggregations_are_partial_before_the_shuffle(spark, job):

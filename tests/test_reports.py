@@ -53,7 +53,10 @@ def test_forecast_report_is_consistent_with_its_models(spark, out_dir):
     )
     for r in first.collect():
         assert r["forecast"] == pytest.approx(r["expected"], rel=1e-12)
-    assert out.count() == steps.count() == 3 * models.where("level is not null").count()
+    assert steps.count() == 3 * models.where("level is not null").count()
+    regions = store.read("forecast_series").select("region_key").distinct().count()
+    assert out.count() == 3 * regions
+    assert out.where("status = 'ok' and forecast is null").count() == 0
     assert out.where("tier is null").count() == 0
     for table in ("forecast_series", "forecast_accuracy", "forecast_outlook"):
         assert store.current_path(table) is not None

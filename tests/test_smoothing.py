@@ -199,7 +199,7 @@ def test_recorded_total_forecast(spark):
 def test_fit_of_a_key_does_not_depend_on_its_batch(spark):
     folder = os.path.join(data_root(), "sf0.01")
     series = ser.monthly_series(spark.read.parquet(f"{folder}/disaster_events.parquet"))
-    fits = {r[KEY]: r for r in smoothing.fit(series, KEY).where("status = 'ok'").collect()}
+    fits = {r[KEY]: r for r in smoothing.fit(series, KEY).where("aic is not null").collect()}
     pdf = series.toPandas()
     for k in sorted(fits)[:3]:
         alone = smoothing.fit_series(pdf[pdf[KEY] == k], KEY).iloc[0]
