@@ -13,6 +13,8 @@ costs its size, not its square. Everything runs as Spark expressions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,19 @@ LINE_BITS = 24
 
 def _tokens(line: Column) -> Column:
     """Distinct shingles as numbers that sort by rarity: length, then hash."""
-    words = F.split(F.btrim(line, F.lit(" \t\v\f\r")), r"[\x20\t\x0B\f\r]+")
-    shingles = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (WORDS - 1)), lambda i: F.array_join(F.slice(words, i, WORDS), " ")
-    )
-    keys = F.transform(shingles, lambda s: F.shiftleft(127 - F.least(F.length(s), F.lit(127)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(s), 8))
-    return F.when(F.size(words) >= WORDS, F.sort_array(F.array_distinct(keys)))
+    def of(words: Column) -> Column:
+        shingles = F.transform(
+            F.sequence(F.lit(1), F.size(words) - (WORDS - 1)), lambda i: F.array_join(F.slice(words, i, WORDS), " ")
+        )
+        keys = F.transform(shingles, lambda s: F.shiftleft(127 - F.least(F.length(s), F.lit(127)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(s), 8))
+        return F.when(F.size(words) >= WORDS, F.sort_array(F.array_distinct(keys)))
+
+    return _once(F.split(F.btrim(line, F.lit(" \t\v\f\r")), r"[\x20\t\x0B\f\r]+"), of)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once a row, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _lines(df: DataFrame, text: str) -> DataFrame:
@@ -69,13 +78,15 @@ def repeated_lines(df: DataFrame, text: str = "text") -> DataFrame:
     """(at): places of all lines that equal or nearly equal an earlier line."""
     lines = _lines(df, text)
     tokens = _tokens(F.col("line"))
-    prefix = F.size("tokens") - F.ceil(SIMILAR * F.size("tokens") - 1e-9).cast("int") + 1
-    keyed = saved(
-        lines.select("at", F.xxhash64("line").alias("same"), F.xxhash64(F.lit(1), "line").alias("same2"), tokens.alias("tokens"))
-        .where(F.col("tokens").isNotNull())
-        .select("at", "same", "same2", F.size("tokens").alias("n"), F.slice("tokens", F.lit(1), prefix).alias("prefix")),
-        "line-prefixes",
+
+    def start(tokens: Column) -> Column:
+        n = F.size(tokens)
+        return F.struct(n.alias("n"), F.slice(tokens, F.lit(1), n - F.ceil(SIMILAR * n - 1e-9).cast("int") + 1).alias("prefix"))
+
+    hashed = lines.select(
+        "at", F.xxhash64("line").alias("same"), F.xxhash64(F.lit(1), "line").alias("same2"), _once(tokens, start).alias("_start")
     )
+    keyed = saved(hashed, "line-prefixes").where(F.col("_start.n") > 0).select("at", "same", "same2", "_start.*")
     first = keyed.groupBy("same", "same2").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
     copies = keyed.select("at", "same", "same2").join(first.where(F.col("copies") > 1).withColumnRenamed("at", "first"), ["same", "same2"]).where(F.col("at") != F.col("first")).select("at")
     copies = saved(copies, "line-copies")
