@@ -23,6 +23,9 @@ from hazardlens.llm.scratch import saved
 WORDS = 5
 SIMILAR = 0.8
 
+#: At the start of every word, that word and the next ones, one blank apart.
+SHINGLE = rf"(?<![^\x20])(?=([^\x20]++(?:\x20[^\x20]++){{{WORDS - 1}}}))"
+
 #: A line's place in the corpus is one number: its document's id, then so many bits for
 #: its number within the document.
 LINE_BITS = 24
@@ -30,14 +33,10 @@ LINE_BITS = 24
 
 def _tokens(line: Column) -> Column:
     """Distinct shingles as numbers that sort by rarity: length, then hash."""
-    def of(words: Column) -> Column:
-        shingles = F.transform(
-            F.sequence(F.lit(1), F.size(words) - (WORDS - 1)), lambda i: F.array_join(F.slice(words, i, WORDS), " ")
-        )
-        keys = F.transform(shingles, lambda s: F.shiftleft(127 - F.least(F.length(s), F.lit(127)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(s), 8))
-        return F.when(F.size(words) >= WORDS, F.sort_array(F.array_distinct(keys)))
-
-    return _once(F.split(F.btrim(line, F.lit(" \t\v\f\r")), r"[\x20\t\x0B\f\r]+"), of)
+    plain = F.when(line.rlike(r"[\t\x0B\f\r]|\x20\x20"), F.regexp_replace(line, r"[\x20\t\x0B\f\r]+", " ")).otherwise(line)
+    shingles = F.regexp_extract_all(plain, F.lit(SHINGLE), 1)
+    keys = F.transform(shingles, lambda s: F.shiftleft(127 - F.least(F.octet_length(s), F.lit(127)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(s), 8))
+    return F.sort_array(F.array_distinct(keys))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -57,11 +56,14 @@ def _overlap(n: Column, m: Column) -> Column:
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Length and position filter for rows that share the token at places i_a and i_b."""
+    """Length and position filter for rows that share the token at places i_a and i_b.
+
+    The first token that two lines share has none of their common tokens before it, so
+    all must be among those from there on. Later shared tokens need not pass.
+    """
     left = F.least(F.col(f"n_{a}") - F.col(f"i_{a}"), F.col(f"n_{b}") - F.col(f"i_{b}"))
-    before = F.least(F.col(f"i_{a}"), F.col(f"i_{b}"))
     return (F.least(f"n_{a}", f"n_{b}") >= SIMILAR * F.greatest(f"n_{a}", f"n_{b}") - 1e-9) & (
-        left + before >= _overlap(F.col(f"n_{a}"), F.col(f"n_{b}"))
+        left >= _overlap(F.col(f"n_{a}"), F.col(f"n_{b}"))
     )
 
 
