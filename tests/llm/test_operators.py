@@ -168,6 +168,31 @@ def test_licenses_are_stated_or_inherited_from_the_nearest_folder(spark):
     assert [got[p] for p, _ in rows[:7]] == ["MIT", "CC-BY-NC-4.0", "CC-BY-NC-4.0", "MIT", "Apache-2.0", None, None]
 
 
+def test_licenses_are_found_in_real_texts_and_headers(spark):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\nimport os\n"
+    texts = licenses.license_texts()
+    cases = [(name, text) for name, text in texts.items()]
+    cases += [(name, text.split("\n\n", 2)[2]) for name, text in texts.items() if name in ("MIT", "ISC")]
+    cases += [
+        ("MIT", "MIT License"), ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), ("MIT", "/* (SPDX-License-Identifier: MIT) */"),
+        ("(MIT OR Apache-2.0) AND Zlib", "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND Zlib\n"),
+        ("GPL-3.0", gpl.format("", 3)), ("GPL-2.0", gpl.format("", 2)), ("AGPL-3.0", gpl.format("Affero ", 3)),
+        ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007\n" + texts["GPL-3.0"].split("\n", 2)[2]),
+        ("Apache-2.0", " * Licensed under the Apache\n * License, Version 2.0 (the \"License\"); you may not use this file"),
+        (None, "You need permission to enter, and a driving license."),
+    ]
+    rows = [(str(i), text) for i, (_, text) in enumerate(cases)] + [(f"n/{i}", VOICE) for i in range(60)]
+    got = {r["path"]: r["license"] for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [got[str(i)] for i in range(len(cases))] == [name for name, _ in cases]
+
+
+def test_an_unknown_license_file_is_not_passed_over(spark):
+    rows = [("r/LICENSE", "MIT License"), ("r/a/LICENSE", "All rights reserved. Ask the owner."), ("r/a/b/x.py", "x = 1"), ("r/y.py", "y = 1")]
+    rows += [(f"n/{i}", VOICE) for i in range(30)]
+    got = {r["path"]: r["license"] for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [got[p] for p, _ in rows[:4]] == ["MIT", None, None, "MIT"]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     for operator in (quality_rules.judge, repeats.remove_repeats, mixing.mix, ngram_join.near_duplicates, line_dedup.remove_repeated_lines, personal_data.find_personal_data):
