@@ -1,12 +1,13 @@
 """A modified Kneser-Ney language model of bytes within words.
 
 Words are padded with blanks and cut into 4-byte n-grams. Python tasks pre-count them;
-Spark adds up the counts of the whole corpus. The model is a few sorted arrays of packed
-n-grams beside their log probabilities, searched by bisection.
+Spark adds up the counts of the whole corpus and turns them into probabilities. The texts
+that are scored are those that were counted, so every n-gram met has its own entry, and a
+language's model is one sorted array of packed n-grams beside their log probabilities,
+searched by bisection.
 
-An n-gram is stored if it makes up at least one in LARGEST of all n-grams counted, so no
-order ever holds more than that, at any corpus size, and the model can go to every task.
-Rarer ones are scored by their shorter forms, as unseen ones are.
+No n-gram is left out. Languages are scored in turn if all their models together are more
+than a task should hold.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.llm.scratch import saved
 
 ORDER = 4
-LARGEST = 2**21
+#: N-grams that tasks hold at once, unless a single language has more.
+HELD = 2**22
 
 #: Distinct words that a task counts before it hands on their n-grams.
 WORDS_AT_ONCE = 500_000
@@ -69,93 +71,104 @@ def count_grams(df: DataFrame, text: str, lang: str) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of `keys` in a sorted table, and which of them it holds."""
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
+def _of(lang: Column) -> Column:
+    """A language's name in the model, which is never null."""
+    return F.coalesce(F.concat(F.lit("="), lang), F.lit(""))
 
 
-def estimate(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Per order, longest first: n-grams, their log probabilities, contexts, log back-offs.
+TOGETHER = "*"
 
+
+def _discounted(counts: DataFrame) -> DataFrame:
+    """(of, gram, own, rest): what each n-gram keeps, and what its context hands on.
+
+    Each count gives up a discount, found from how many n-grams were seen once, twice and
+    so on. At most 256 n-grams share a context.
+    """
+    seen = [F.greatest(F.lit(1), F.count_if(F.col("n") == i)).cast("double") for i in (1, 2, 3, 4)]
+    y = seen[0] / (seen[0] + 2 * seen[1])
+    discounts = [
+        F.least(F.greatest(i - (i + 1) * y * seen[i] / seen[i - 1], F.lit(0.1)), F.lit(0.9 * i)) for i in (1, 2, 3)
+    ]
+    each = counts.groupBy("of").agg(F.array(*discounts).alias("discounts"))
+    context = Window.partitionBy("of", F.shiftright("gram", 8))
+    total = F.sum("n").over(context)
+    return (
+        counts.join(F.broadcast(each), "of")
+        .withColumn("taken", F.element_at("discounts", F.least("n", F.lit(3)).cast("int")))
+        .select("of", "gram", ((F.col("n") - F.col("taken")) / total).alias("own"), (F.sum("taken").over(context) / total).alias("rest"))
+    )
+
+
+def gram_scores(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """(of, gram, own, every): log probabilities of the last byte of every n-gram in `df`.
+
+    `own` is by the model of the language `of`, `every` by that of all languages together.
     The longest n-grams keep their counts; a shorter one counts the distinct bytes seen
-    before it. Each count gives up a discount, found from how many n-grams were seen
-    once, twice and so on, and a context hands what it collects to the next order.
+    before it.
     """
-    orders = []
+    grams = saved(count_grams(df, text, lang), "gram-counts")
+    together = grams.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(TOGETHER).alias("of"), "gram", "n")
+    counts, orders = grams.select(_of(F.col("lang")).alias("of"), "gram", "n").unionByName(together), []
     for order in range(ORDER, 0, -1):
-        seen = [max(1, np.count_nonzero(counts == i)) for i in (1, 2, 3, 4)]
-        y = seen[0] / (seen[0] + 2 * seen[1])
-        discounts = np.array([0, *(np.clip(i - (i + 1) * y * seen[i] / seen[i - 1], 0.1, 0.9 * i) for i in (1, 2, 3))])
-        taken = discounts[np.minimum(counts, 3)]
-        contexts, first, which = np.unique(grams >> 8, return_index=True, return_inverse=True)
-        total = np.add.reduceat(counts, first)
-        orders.append((grams, (counts - taken) / total[which], contexts, np.add.reduceat(taken, first) / total, which))
-        grams, counts = np.unique(grams & (1 << 8 * (order - 1)) - 1, return_counts=True)
-    below, p = np.zeros(1, np.int64), np.full(1, 1 / 256)
-    out = []
-    for order, (keys, own, contexts, rest, which) in enumerate(reversed(orders), 1):
-        p = own + rest[which] * p[np.searchsorted(below, keys & (1 << 8 * (order - 1)) - 1)]
-        below = keys
-        out.insert(0, (keys, np.log(p), contexts, np.log(rest)))
-    return out
+        orders.append(_discounted(counts))
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+        counts = counts.groupBy("of", shorter.alias("gram")).agg(F.count("*").alias("n"))
+    p = orders.pop().select("of", "gram", (F.col("own") + F.col("rest") / 256).alias("p"))
+    for order in range(2, ORDER + 1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+        p = (
+            orders.pop().withColumn("shorter", shorter).join(p.withColumnRenamed("gram", "shorter"), ["of", "shorter"])
+            .select("of", "gram", (F.col("own") + F.col("rest") * F.col("p")).alias("p"))
+        )
+    logs = saved(p.select("of", "gram", F.log("p").alias("own")), "gram-logs")
+    every = logs.where(F.col("of") == TOGETHER).select("gram", F.col("own").alias("every"))
+    return saved(logs.where(F.col("of") != TOGETHER).join(every, "gram"), "gram-scores")
 
 
 class ByteModel:
     """Scores words by the sum of their log probabilities.
 
-    Every language has arrays of its own, and one more set holds all languages together.
+    Every language has a model of its own, and one more holds all languages together.
     That one gets a share of FOREIGN in each word's probability, so a passage quoted from
     another language does not make a text look like noise.
     """
 
     FOREIGN = 0.1
 
-    def __init__(self, counted: pa.Table):
-        rows = defaultdict(list)
-        for row, lang in enumerate(counted["lang"].to_pylist()):
-            rows[lang].append(row)
-        self.languages = {
-            lang: self._tables(counted.take(pa.array(own))) for lang, own in rows.items()
-        }
-        self.together = self._tables(counted)
-
-    @staticmethod
-    def _tables(counted: pa.Table) -> list[tuple[np.ndarray, ...]]:
-        if not counted.num_rows:
-            return []
-        added = counted.group_by("gram").aggregate([("n", "sum")]).sort_by("gram")
-        return estimate(added["gram"].to_numpy(), added["n_sum"].to_numpy())
-
-    @staticmethod
-    def _logs(tables: list[tuple[np.ndarray, ...]], grams: np.ndarray) -> np.ndarray:
-        """Log probability of each n-gram's last byte, by the longest form that is stored."""
-        scores, left = np.zeros(len(grams)), np.arange(len(grams))
-        for order, (keys, logs, contexts, rests) in zip(range(ORDER, 0, -1), tables, strict=False):
-            key = grams[left] & (1 << 8 * order) - 1
-            at, found = _find(keys, key)
-            scores[left[found]] += logs[at[found]]
-            left, key = left[~found], key[~found]
-            at, found = _find(contexts, key >> 8)
-            scores[left[found]] += rests[at[found]]
-        scores[left] -= np.log(256)
-        return scores
+    def __init__(self, scores: pa.Table):
+        self.languages = {}
+        scores = scores.sort_by([("of", "ascending"), ("gram", "ascending")])
+        names, first = np.unique(scores["of"].to_numpy(), return_index=True)
+        for of, a, b in zip(names, first, np.append(first, len(scores))[1:], strict=True):
+            self.languages[of] = tuple(scores[name][a:b].to_numpy() for name in ("gram", "own", "every"))
 
     def score(self, lang: str | None, words: list[bytes]) -> np.ndarray:
+        """Scores of words that `lang` has in the texts the model was made from."""
         grams, sizes = word_grams(words)
         starts = np.cumsum(sizes) - sizes
-        own, every = (
-            np.add.reduceat(self._logs(tables, grams), starts)
-            for tables in (self.languages.get(lang, []), self.together)
-        )
+        table, *logs = self.languages["" if lang is None else f"={lang}"]
+        at = np.searchsorted(table, grams)
+        own, every = (np.add.reduceat(of[at], starts) for of in logs)
         return np.logaddexp(own + np.log(1 - self.FOREIGN), every + np.log(self.FOREIGN))
 
 
-def fit(df: DataFrame, text: str = "text", lang: str = "lang") -> ByteModel:
-    """The model of every language in `df`; rows without a language form one more.
+def fit(df: DataFrame, text: str = "text", lang: str = "lang") -> Iterator[tuple[DataFrame, ByteModel]]:
+    """Parts of `df`, all rows once, each with the model of its languages.
 
-    Only the n-gram counts that the model stores reach Spark's driver.
+    Rows without a language form one more. Usually there is one part.
     """
-    grams = saved(count_grams(df, text, lang), "gram-counts")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    return ByteModel(grams.where(F.col("n") >= total / LARGEST).toArrow())
+    scores = gram_scores(df, text, lang)
+    parts, room = [[]], HELD
+    for of, n in sorted(map(tuple, scores.groupBy("of").count().collect())):
+        if n > room and parts[-1]:
+            parts.append([])
+            room = HELD
+        parts[-1].append(of)
+        room -= n
+    of = _of(F.col(lang))
+    # languages without any word go with the first part
+    later = [name for part in parts[1:] for name in part]
+    yield df.where(~of.isin(later)) if later else df, ByteModel(scores.where(F.col("of").isin(parts[0])).toArrow())
+    for part in parts[1:]:
+        yield df.where(of.isin(part)), ByteModel(scores.where(F.col("of").isin(part)).toArrow())

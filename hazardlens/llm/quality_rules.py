@@ -8,6 +8,7 @@ outside the band that is usual for its language is too odd or too monotonous to
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,8 @@ def judge(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """
     names = [field.split()[0] for field in MEASURES.split(", ")]
     df = df.drop(*names, "base_failed", "kept")
-    measured = saved(_measured(df, text, lang, perplexity.fit(df, text, lang)), "quality")
+    parts = [saved(_measured(part, text, lang, model), "quality") for part, model in perplexity.fit(df, text, lang)]
+    measured = reduce(DataFrame.unionByName, parts)
     rows = measured.select("*", "_measures.*").drop("_measures")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     usual = (

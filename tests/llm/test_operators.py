@@ -1,6 +1,7 @@
 """Each operator against a brute-force version, on small made-up rows with odd ones."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from hazardlens.llm import byte_bpe, licenses, line_dedup, mixing, neighbours, ngram_join
-from hazardlens.llm import personal_data, quality_rules, repeats, token_counts
+from hazardlens.llm import perplexity, personal_data, quality_rules, repeats, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_tokens string"
 VOICE = "the quick brown fox jumps over a lazy dog while seven wizards quietly mix blue potions near an old stone bridge"
@@ -76,6 +77,38 @@ def test_quality_measures(spark):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_every_byte_of_a_small_language_is_modelled(spark, monkeypatch):
+    small = "żółw gęś jaźń " + VOICE
+    texts = [(0, small, "pl"), (1, "the same few words " * 200_000, "en"), (2, small, None), (3, None, "xx")]
+    df = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    alone = {(r["of"], r["gram"]): r["own"] for r in perplexity.gram_scores(df.where("doc_id != 1")).collect()}
+    among = {(r["of"], r["gram"]): r["own"] for r in perplexity.gram_scores(df).collect()}
+    grams = set(perplexity.word_grams(small.encode().split())[0].tolist())
+    assert {g for of, g in among if of == "=pl"} == grams
+    assert all(among[key] == pytest.approx(p) for key, p in alone.items())
+
+    def plain(counts, order):
+        """Probabilities by the textbook, order by order."""
+        seen = [max(1, sum(n == i for n in counts.values())) for i in (1, 2, 3, 4)]
+        y = seen[0] / (seen[0] + 2 * seen[1])
+        cut = [min(max(i - (i + 1) * y * seen[i] / seen[i - 1], 0.1), 0.9 * i) for i in (1, 2, 3)]
+        below = plain(Counter(g[1:] for g in counts), order - 1) if order > 1 else {b"": 1 / 256}
+        out = {}
+        for g, n in counts.items():
+            same = [m for h, m in counts.items() if h[:-1] == g[:-1]]
+            rest = sum(cut[min(m, 3) - 1] for m in same)
+            out[g] = (n - cut[min(n, 3) - 1] + rest * below[g[1:]]) / sum(same)
+        return out
+
+    counts = Counter(int(g).to_bytes(4, "big") for g in perplexity.word_grams(small.encode().split())[0])
+    for gram, p in plain(counts, 4).items():
+        assert among["=pl", int.from_bytes(gram, "big")] == pytest.approx(np.log(p))
+
+    whole = by_id(quality_rules.judge(df))
+    monkeypatch.setattr(perplexity, "HELD", 1)  # one language at a time
+    assert by_id(quality_rules.judge(df)) == whole and len(whole) == 4
+
+
 def test_repeats_match_brute_force(spark):
     rng = np.random.default_rng(3)
     pieces = ["".join(rng.choice(list("abé "), n)) for n in (49, 50, 51, 120, 300)]
