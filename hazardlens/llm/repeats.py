@@ -181,9 +181,10 @@ def _repeated(table: pa.Table, parts: int) -> pa.Table:
         heads = np.flatnonzero(~same & np.append(same[1:], False))
         found: list[tuple[int, int, int]] = []
         homes = np.searchsorted(begin, suffixes, side="right") - 1
-        lead = int(np.argmax(docs == first[which])) if len(docs) else 0
-        original = np.full(len(at), lead)
-        original[which[~later]] = np.flatnonzero(~later)
+        # the first document of a stretch may hold it several times
+        originals = np.flatnonzero(~later)
+        originals = originals[np.argsort(which[originals], kind="stable")]
+        places = np.searchsorted(which[originals], np.arange(len(at) + 1))
         for a, b in zip(heads.tolist(), runs.tolist(), strict=True):
             members, home = suffixes[a:b], homes[a:b]
             if first[home].min() == first[home].max():
@@ -193,9 +194,12 @@ def _repeated(table: pa.Table, parts: int) -> pa.Table:
                 earliest = min(first[of[s]] for s in occurrences)
                 for s in occurrences:
                     if first[of[s]] > earliest:
-                        found.append((original[of[s]], s - begin[of[s]], length))
+                        found.append((of[s], s - begin[of[s]], length))
         if found:
-            row, offset, length = np.array(found, np.int64).T
+            stretch, offset, length = np.array(found, np.int64).T
+            times = places[stretch + 1] - places[stretch]
+            row = originals[np.arange(times.sum()) + np.repeat(places[stretch] - np.cumsum(times) + times, times)]
+            offset, length = np.repeat(offset, times), np.repeat(length, times)
             spans.append((docs[row], starts[row] + offset, starts[row] + offset + length))
     columns = [np.concatenate([d, *c]).astype(d.dtype) for d, *c in zip(done, *spans, strict=True)]
     return _packed([*SPANS], columns[0] % parts, columns)

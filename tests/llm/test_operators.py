@@ -122,6 +122,14 @@ def test_repeats_match_brute_force(spark):
         assert bytes(got[i]["kept"]) == bytes(b for j, b in enumerate(raw) if j not in gone)
 
 
+def test_a_repeat_is_cut_wherever_its_document_has_it(spark):
+    rng = np.random.default_rng(4)
+    left, core, right = ("".join(rng.choice(list("abcdefgh"), n)) for n in (90, 70, 90))
+    texts = [core, *[(left + core + right) * 3] * 2]
+    got = by_id(repeats.remove_repeats(documents(spark, texts)))
+    assert [bytes(got[i]["kept"]).decode() for i in range(3)] == [core, (left + right) * 3, ""]
+
+
 def test_mixing_reaches_its_targets(spark):
     texts = [*ODD, *(" ".join(["w"] * (5 + i % 17)) for i in range(600))]
     mixed = mixing.mix(documents(spark, texts)).collect()
