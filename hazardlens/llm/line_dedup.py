@@ -1,7 +1,8 @@
 """Removing lines that repeat an earlier line, exactly or nearly.
 
 An exact set-similarity join. A line's tokens are its five-word shingles, ordered by
-rarity: shingles of long words first, as those are the rarest. Two lines with a Jaccard
+rarity: shingles of long words first, as those are the rarest. A line of fewer words, such
+as a menu entry or a footer, is one token, so it only equals lines of the same words. Two lines with a Jaccard
 similarity of SIMILAR or more share one of the first few tokens (the prefix), have about
 as many tokens (length), and share a token early enough to reach the similarity at all
 (position). Pairs that pass are verified on all their tokens.
@@ -23,8 +24,12 @@ from hazardlens.llm.scratch import saved
 WORDS = 5
 SIMILAR = 0.8
 
-#: At the start of every word, that word and the next ones, one blank apart.
-SHINGLE = rf"(?<![^\x20])(?=([^\x20]++(?:\x20[^\x20]++){{{WORDS - 1}}}))"
+#: At the start of every word, that word and the next ones, one blank apart; or all words
+#: of a line that has fewer.
+SHINGLE = (
+    rf"(?<![^\x20])(?=([^\x20]++(?:\x20[^\x20]++){{{WORDS - 1}}}"
+    rf"|(?<=^\x20?)[^\x20]++(?:\x20[^\x20]++){{0,{WORDS - 2}}}(?=\x20?\z)))"
+)
 
 #: A line's place in the corpus is one number: its document's id, then so many bits for
 #: its number within the document.
@@ -116,7 +121,7 @@ def remove_repeated_lines(df: DataFrame, text: str = "text") -> DataFrame:
     """`df` with repeated lines cut out of its text, and their number in `n_removed`.
 
     Lines are ordered by document id, then by number. A line goes if any earlier line is
-    similar enough, whether that one stays or goes. Lines of fewer than WORDS words always
+    similar enough, whether that one stays or goes. Blank lines always
     stay. Null texts stay null; a text may become empty. Ids must lie between 0 and
     2**39; rows with equal ids and texts lose the same lines, and a null id loses none.
     A column named `n_removed` is replaced; all others are kept.

@@ -186,12 +186,13 @@ def test_repeated_lines_match_all_pairs(spark):
     line = VOICE.split()
     near = " ".join([*line[:-1], "tower"])
     texts = [*ODD, near + "\nshort line\nshort line", " ".join(reversed(line)) + "\n" + VOICE, None]
+    texts += ["Home\n\nabout us\none two three four", "Home \n\n about\tus\r\nabout\none two three four five\none two three four"]
     got, earlier = by_id(line_dedup.remove_repeated_lines(documents(spark, texts))), []
     for i, text in enumerate(texts):
         kept = []
         for one in (text or "").split("\n"):
             words = one.split()
-            tokens = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+            tokens = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
             if not any(tokens and len(tokens & t) >= 0.8 * len(tokens | t) for t in earlier):
                 kept.append(one)
             earlier.append(tokens)
