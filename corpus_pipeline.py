@@ -7,7 +7,7 @@ Parquet and read again as the next stage's `docs`. All but the last return the c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardlens.llm import byte_bpe, line_dedup, mixing, ngram_join, quality_rules
@@ -26,17 +26,44 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs, words=5, percent=80)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The first document of every group of near duplicates, and all without an id.
+
+    Rows that share an id are documents of their own if their texts differ, and one
+    document if not.
+    """
+    own_id = F.shiftleft(F.col("doc_id").cast("long"), 24) + F.xxhash64("text").bitwiseAND(F.lit((1 << 24) - 1))
+    named = docs.where("doc_id IS NOT NULL").withColumn("_id", own_id)
+    groups = saved(ngram_join.near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"), words=5, percent=80), "document-groups")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_id")).count()
+    kept = named.join(first, "_id")
+    once = kept.where("count = 1").unionByName(kept.where("count > 1").dropDuplicates(["_id", "text"]))
+    return once.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix of sources takes them."""
-    taken = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    """Documents as often as the weighted mix of sources takes them.
+
+    The draw goes by id, so documents without one are not drawn but kept, once each.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    mixed = mixing.mix(named)
+    ids = mixed.groupBy("doc_id").agg(F.count("*").alias("_rows"), F.max("copies").alias("copies"))
+    single = named.join(ids.where("_rows = 1 AND copies > 0").drop("_rows"), "doc_id")
+    # rows of equal id, source and size are interchangeable; numbers pair them one to one
+    several, alike = ids.where("_rows > 1").select("doc_id"), ["doc_id", "_source", "size"]
+    by = Window.partitionBy(*alike)
+    rows = (
+        named.join(several, "doc_id", "left_semi").withColumns({"_source": F.struct("source"), "size": mixing.word_count("text")})
+        .withColumn("_number", F.row_number().over(by.orderBy(F.xxhash64("text"))))
+    )
+    taken = (
+        mixed.join(several, "doc_id", "left_semi").select("doc_id", F.struct("source").alias("_source"), "size", "copies")
+        .withColumn("_number", F.row_number().over(by.orderBy("copies")))
+    )
+    paired = rows.join(taken.where("copies > 0"), [*alike, "_number"])
+    columns = [*docs.columns, "copies"]
+    repeated = single.select(columns).unionByName(paired.select(columns)).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
