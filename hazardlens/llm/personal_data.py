@@ -1,9 +1,9 @@
 r"""Finding personal data: by form first, then by the contexts such data appear in.
 
 E-mail addresses, IP addresses, card and phone numbers have a form of their own and are
-found by patterns. They then serve as seeds. The words before a seed are a lexical
-pattern; a pattern that mostly precedes known identifiers is trusted, and what else
-follows it, in any form, counts as an identifier too. Newly found identifiers lend
+found by patterns. Each then serves as a seed, with its whole value. The words before a
+seed are a lexical pattern; a pattern that mostly precedes known identifiers is trusted,
+and any other token with a digit that follows it counts as an identifier too. Newly found identifiers lend
 weight to further patterns, so scoring repeats over the graph of patterns and
 identifiers. Everything runs as Spark expressions, aggregations and joins.
 
@@ -74,10 +74,10 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(places, F.lit(0), lambda total, place: total + worth(place)) % 10 == 0
 
 
-def formed_spans(text: Column) -> Column:
-    """Spans that have the form of personal data, by start and then by kind.
+def formed_matches(text: Column) -> Column:
+    """What has the form of personal data, by start and then by kind.
 
-    Matches of one kind never overlap; a match that fails its kind's check is dropped.
+    An array of struct<start, kind, end, value, before>; see `matches`. Matches of one kind never overlap; a match that fails its kind's check is dropped.
     """
     def digits(m: Column) -> Column:
         return F.regexp_replace(m["value"], "[^0-9]", "")
@@ -91,7 +91,7 @@ def formed_spans(text: Column) -> Column:
     def of_kind(number: int, pattern: str, check: Callable[[Column], Column]) -> Column:
         return F.transform(
             F.filter(matches(text, pattern), check),
-            lambda m: F.struct(m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end")),
+            lambda m: F.struct(m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end"), m["value"].alias("value"), m["before"].alias("before")),
         )
 
     spans = [of_kind(number, *checks[kind]) for number, kind in enumerate(KINDS)]
@@ -99,17 +99,27 @@ def formed_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column, formed: Column) -> Column:
-    """Identifier-like tokens with the two words before them; `seed` marks known ones."""
-    def describe(m: Column) -> Column:
-        words = F.filter(F.split(F.lower(m["before"]), r"\s+"), lambda w: w != "")
+    """Seeds and other identifier-like tokens, with the two words before them."""
+    def describe(m: Column, seed: bool) -> Column:
+        # words count from the last token with a digit on
+        near = F.regexp_replace(m["before"], r"(?s)^.*[0-9][^\s]*", "")
+        words = F.filter(F.split(F.lower(near), r"\s+"), lambda w: w != "")
         return F.struct(
             m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
             F.array_join(F.slice(words, -F.least(F.size(words), F.lit(2)) + F.when(F.size(words) == 0, 1).otherwise(0), 2), " ").alias("pattern"),
-            F.exists(formed, lambda s: (m["start"] < s["end"]) & (s["start"] < m["end"])).alias("seed"),
+            F.lit(seed).alias("seed"),
         )
 
-    described = F.transform(matches(text, TOKEN), describe)
-    return F.filter(described, lambda c: (c["pattern"] != "") & (c["seed"] | (F.length(c["value"]) >= SHORTEST)))
+    def overlap(m: Column, s: Column) -> Column:
+        return (m["start"] < s["end"]) & (s["start"] < m["end"])
+
+    def part(m: Column) -> Column:
+        """Whether another form covers the start of `m`, as a phone number does its digits."""
+        return F.exists(formed, lambda s: overlap(m, s) & ((s["start"] < m["start"]) | ((s["start"] == m["start"]) & (s["end"] > m["end"]))))
+
+    seeds = F.transform(F.filter(formed, lambda m: ~part(m)), lambda m: describe(m, True))
+    tokens = F.filter(matches(text, TOKEN), lambda m: (F.length(m["value"]) >= SHORTEST) & ~F.exists(formed, lambda s: overlap(m, s)))
+    return F.filter(F.concat(seeds, F.transform(tokens, lambda m: describe(m, False))), lambda c: c["pattern"] != "")
 
 
 def trusted_patterns(links: DataFrame) -> DataFrame:
@@ -149,10 +159,11 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     # all kinds and tokens need a digit or an @; most texts have neither
     some = whole.rlike("[0-9@]")
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string,before:string>>")
     rows = saved(
-        df.withColumn("formed", F.when(some, formed_spans(whole)).otherwise(none))
+        df.withColumn("formed", F.when(some, formed_matches(whole)).otherwise(none))
         .withColumn("_candidates", F.when(some, _candidates(whole, F.col("formed"))))
+        .withColumn("formed", F.transform("formed", lambda m: F.struct(*(m[x].alias(x) for x in ("start", "kind", "end")))))
         .withColumn("_row", F.monotonically_increasing_id())
         .drop(text, "found"),
         "personal-data",

@@ -65,6 +65,16 @@ def test_personal_data_by_form_and_by_context(spark):
     assert all(not spans[i] and not found[i]["found"] for i in range(len(ODD)))
 
 
+def test_whole_identifiers_are_seeds(spark):
+    # made-up addresses and numbers
+    names = ("ann.lee", "bo.kim", "cy.fox", "di.ray", "ed.poe")
+    texts = [f"please write {name}@example.org soon" for name in names] + ["please write QX-77120-Z soon"]
+    texts += [f"then ring +1 (555) 010-23{i}4 today" for i in range(5)] + ["then ring QX-77121-Z today"]
+    found = by_id(personal_data.find_personal_data(documents(spark, texts)))
+    spans = [[texts[i][s["start"] : s["end"]] for s in found[i]["found"]] for i in range(len(texts))]
+    assert spans == [[]] * 5 + [["QX-77120-Z"]] + [[]] * 5 + [["QX-77121-Z"]]
+
+
 def test_quality_measures(spark):
     texts = [*ODD, "a b c d e f g h i " * 5, "one two\none two\n \n# $"]
     for row in quality_rules.judge(documents(spark, texts)).collect():
