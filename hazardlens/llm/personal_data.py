@@ -37,7 +37,6 @@ SHORTEST = 5
 #: A pattern is trusted when at least so many known identifiers follow it, and they are
 #: at least this share of all that follow it.
 SUPPORT, TRUST = 3, 0.7
-SCORINGS = 3
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -126,25 +125,28 @@ def trusted_patterns(links: DataFrame) -> DataFrame:
     """Patterns to trust, from rows (pattern, value, seed): a graph of who follows what.
 
     A pattern scores the mean of its identifiers' scores, slightly less when it has few.
-    An identifier that is no seed scores as the best trusted pattern before it.
+    An identifier that is no seed scores as the best trusted pattern before it. Scoring
+    repeats until no further pattern is trusted.
     """
     graph = saved(links.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")), "pattern-graph")
-    scored = graph.withColumn("score", F.col("seed"))
-    for turn in range(SCORINGS):
-        trusted = (
+    scored, known = graph.withColumn("score", F.col("seed")), 0
+    while True:
+        trusted = saved(
             scored.groupBy("pattern").agg(F.sum("score").alias("known"), F.count("*").alias("n"))
             .withColumn("trust", F.col("known") / (F.col("n") + 0.5))
             .where((F.col("known") >= SUPPORT) & (F.col("trust") >= TRUST))
-            .select("pattern", "trust")
+            .select("pattern", "trust"),
+            "trusted-patterns",
+        )
+        # scores only rise, so a trusted pattern stays trusted
+        before, known = known, trusted.count()
+        if known == before:
+            return trusted
+        reached = graph.join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
+        scored = (
+            graph.join(reached, "value", "left")
+            .withColumn("score", F.greatest("seed", F.coalesce("trust", F.lit(0.0)))).drop("trust")
         )
-        if turn < SCORINGS - 1:
-            reached = graph.join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
-            scored = saved(
-                graph.join(reached, "value", "left")
-                .withColumn("score", F.greatest("seed", F.coalesce("trust", F.lit(0.0)))).drop("trust"),
-                "pattern-scores",
-            )
-    return trusted
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:

@@ -75,6 +75,16 @@ def test_whole_identifiers_are_seeds(spark):
     assert spans == [[]] * 5 + [["QX-77120-Z"]] + [[]] * 5 + [["QX-77121-Z"]]
 
 
+def test_patterns_are_followed_to_the_end_of_a_chain(spark):
+    # each pattern shares most of its values with the one before
+    links = [("p0", f"v0-{i}", True) for i in range(40)]
+    for n in range(1, 7):
+        links += [(f"p{n - 1}", f"v{n}-{i}", False) for i in range(4)] + [(f"p{n}", f"v{n}-{i}", False) for i in range(4)]
+        links += [(f"p{n}", f"s{n}-{i}", True) for i in range(12)]
+    trusted = personal_data.trusted_patterns(spark.createDataFrame(links, "pattern string, value string, seed boolean"))
+    assert {r["pattern"] for r in trusted.collect()} == {f"p{n}" for n in range(7)}
+
+
 def test_quality_measures(spark):
     texts = [*ODD, "a b c d e f g h i " * 5, "one two\none two\n \n# $"]
     for row in quality_rules.judge(documents(spark, texts)).collect():
