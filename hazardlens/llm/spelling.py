@@ -28,7 +28,9 @@ LETTERS = "eainrtsoldumcphgbvfzkwyjxq"
 #: Words that a task holds as a trie.
 SUBTREE = 20_000
 #: A node with so few words is a leaf.
-LEAF = 4
+LEAF = 8
+#: Letters at each end of a word that are compared at once with those of others.
+ENDS = 32
 #: Words searched at once.
 SEARCHED = 4_000
 
@@ -62,6 +64,27 @@ def one_letter_apart(a: str, b: str) -> bool:
     return len(b) - len(a) < 2 and a != b and a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
 
+class Ends:
+    """The first and last letters of words, to find those that may be one letter apart."""
+
+    def __init__(self, words: list[str]):
+        self.size = np.array([len(w) for w in words], np.int64)
+        self.first, self.last = self._rows([w[:ENDS] for w in words]), self._rows([w[: -ENDS - 1 : -1] for w in words])
+
+    def _rows(self, words: list[str]) -> np.ndarray:
+        rows, size = np.zeros((len(words), ENDS), np.uint8), np.minimum(self.size, ENDS)
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        rows[np.arange(ENDS) < size[:, None]] = letters.astype(np.uint8)
+        return rows
+
+    def may_be_near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether equal letters from both ends leave at most one out. True for long words."""
+        longer = np.maximum(self.size[a], self.size[b])
+        from_start = (self.first[a] != self.first[b]).argmax(axis=1)
+        from_end = (self.last[a] != self.last[b]).argmax(axis=1)
+        return (from_start + from_end >= longer - 1) | (longer > ENDS)
+
+
 class CountTrie:
     """A trie over the rows of `counts`: words with equal counts so far share a node."""
 
@@ -148,14 +171,18 @@ def near_words(words: DataFrame) -> DataFrame:
         surplus, deficit = (rows[c].to_numpy().astype(np.int8) for c in ("surplus", "deficit"))
         home = (surplus & deficit).astype(bool)
         own = np.flatnonzero(home)
-        pairs = []
+        pairs, ends = [], Ends(texts)
         if len(own):
             trie = CountTrie(counts[own])
             for start in range(0, len(texts), SEARCHED):
                 part = slice(start, start + SEARCHED)
                 asked, met = trie.search(counts[part], surplus[part], deficit[part])
-                for i, j in zip((asked + start).tolist(), own[met].tolist(), strict=True):
-                    if (i < j or not home[i]) and one_letter_apart(texts[i], texts[j]):
+                asked, met = asked + start, own[met]
+                once = (asked < met) | ~home[asked]
+                asked, met = asked[once], met[once]
+                close = ends.may_be_near(asked, met)
+                for i, j in zip(asked[close].tolist(), met[close].tolist(), strict=True):
+                    if one_letter_apart(texts[i], texts[j]):
                         pairs += [(texts[i], texts[j]), (texts[j], texts[i])]
         word, near = zip(*pairs, strict=True) if pairs else ((), ())
         return pa.table({"word": pa.array(word, pa.string()), "near": pa.array(near, pa.string())})
