@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import byte_bpe, line_dedup, mixing, neighbours, ngram_join, personal_data, quality_rules, repeats, token_counts
+from hazardlens.llm import byte_bpe, line_dedup, minmax, mixing, neighbours, ngram_join, personal_data, quality_rules, repeats, token_counts
 from hazardlens.llm.scratch import shared_path
 
 
@@ -112,3 +112,9 @@ def remove_repeated_document_lines(spark: SparkSession, folder: str) -> DataFram
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     rows = line_dedup.remove_repeated_lines(documents)
     return rows.select("doc_id", "n_removed", F.sha2("text", 256).alias("text_sha256"), "text")
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 in 100 of their three-word shingles, first ones kept."""
+    groups = minmax.near_duplicates(_read(spark, folder, "documents"), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
