@@ -1,123 +1,31 @@
 """Near-duplicate documents: a Jaccard join of word n-gram sets, and its components.
 
 Two sets that are similar enough must share a token within the first few tokens of each,
-whatever order all tokens are put in. Two orders are used: by length, since long shingles
-are rare, and by hash. A pair must pass both filters before its sets are compared.
-
-Listing all pairs of a group of copies would take its size squared. Instead:
-
-1. Equal sets form a class, and only one document of each class goes on.
-2. Of the documents that share a token in the first order, each is compared with the one
-   of smallest id only, their leader. Two documents linked with one leader are connected.
-3. A link can then only be missing where one of its two documents is not linked with the
-   leader both have. Those documents are paired with the others that share the token, and
-   the pairs that pass the second filter are compared too.
-
-So no link between components is lost. Tokens in a large part of all documents, such as
-those of a passage that many quote, go last in both orders.
+whatever order all tokens are put in. Two orders are used, both from rare tokens to common
+ones: by frequency, and by the frequency's magnitude with ties broken anew. A pair must
+pass both filters before its sets are compared (see `similar_sets`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.llm.components import connected
-from hazardlens.llm.scratch import saved
-from hazardlens.llm.shingles import shingle_sets
-
-#: A token counts as common from one in so many documents on. There are at most this many
-#: times the mean set size of such tokens, at any corpus size, so each task can have them.
-COMMON = 2500
-#: Texts whose sets a task holds at once.
-ROWS = 2000
-#: Documents in a block when pairs are compared.
-BLOCK = 1024
-
-
-def _common_tokens(texts: DataFrame, words: int) -> np.ndarray:
-    """Tokens of at least one in COMMON documents, found from their share in each batch.
-
-    The order of tokens only decides how fast the join is, so a token missed here costs
-    time, not links.
-    """
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                tokens, counts = np.unique(shingle_sets(batch.column(0).to_pylist(), words).hashes, return_counts=True)
-                keep = (counts > 2) & (counts * COMMON >= batch.num_rows)
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[keep].view(np.int64)), pa.array(counts[keep])], ["token", "n"])
-
-    counted = texts.select("text").mapInArrow(often, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    least = texts.count() / COMMON
-    return np.sort(counted.where(F.col("n") >= least).toArrow()["token"].to_numpy()).view(np.uint64)
-
+from hazardlens.llm.shingles import ShingleSets
+from hazardlens.llm.similar_sets import described, frequencies, similar_groups, texts_of
 
-def _prefixes(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(doc_id, n, low, high, first, second): set size, digest, prefixes in both orders."""
-    common = np.sort(common)
 
-    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(start, ROWS)
-                sets = shingle_sets(rows["text"].to_pylist(), words)
-                late = np.isin(sets.hashes, common)
-                sizes, low, high, first, second = np.diff(sets.bounds), [], [], [], []
-                for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True):
-                    own, n = sets.hashes[a:b], b - a
-                    low.append(own.sum().view(np.int64) if n else 0)
-                    high.append((own * (own >> np.uint64(31) | np.uint64(1))).sum().view(np.int64) if n else 0)
-                    length = n - -(-percent * n // 100) + 1 if n else 0
-                    first.append(own[np.lexsort((own, -sets.lengths[a:b], late[a:b]))[:length]].view(np.int64))
-                    second.append(own[np.argsort(late[a:b], kind="stable")[: 2 * length - 1]].view(np.int64) >> 32)
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array(sizes), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(first, pa.list_(pa.int64())),
-                     pa.array([s.astype(np.int32) for s in second], pa.list_(pa.int32()))],
-                    ["doc_id", "n", "low", "high", "first", "second"],
-                )
-
-    return texts.mapInArrow(prefix, "doc_id long, n long, low long, high long, first array<long>, second array<int>")
-
-
-def _similar(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows (a, b) of `pairs` whose sets are similar enough.
-
-    Documents are dealt to blocks of about BLOCK, and a task compares the pairs of two
-    blocks. So a set travels once for each block that holds partners of it, not for each
-    partner, and a task holds two blocks at most.
-    """
-    pairs = saved(pairs, "candidate-pairs")
-    blocks = pairs.select("a").union(pairs.select("b")).distinct().count() // BLOCK + 1
-    pairs = pairs.withColumns({x: F.pmod(F.xxhash64(of), F.lit(blocks)).cast("int") for x, of in (("p", "a"), ("q", "b"))})
-    both = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "p", "q")
-    places = both.groupBy("doc_id").agg(F.collect_set(F.struct("p", "q")).alias("places"))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(start, ROWS)
-                sets = shingle_sets(rows["text"].to_pylist(), words)
-                own = [sets.hashes[a:b].tobytes() for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["places"], pa.array(own, pa.binary())], ["doc_id", "places", "tokens"])
-
-    def compare(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        sets = {d: np.frombuffer(t, np.uint64) for d, t in zip(rows["doc_id"].to_pylist(), rows["tokens"].to_pylist(), strict=True)}
-        near = []
-        for a, b in zip(asked["a"].to_pylist(), asked["b"].to_pylist(), strict=True):
-            few, many = sorted((sets[a], sets[b]), key=len)
-            at = np.minimum(np.searchsorted(many, few), len(many) - 1)
-            both = int(np.count_nonzero(many[at] == few))
-            near.append(100 * both >= percent * (len(few) + len(many) - both))
-        return asked.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    sets = texts.join(places, "doc_id").mapInArrow(hashed, "doc_id long, places array<struct<p:int,q:int>>, tokens binary")
-    sets = sets.select("doc_id", "tokens", F.inline("places"))
-    return sets.groupBy("p", "q").cogroup(pairs.groupBy("p", "q")).applyInArrow(compare, "a long, b long")
+def _second_prefixes(sets: ShingleSets, rank: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The first tokens of every set in the second order, twice as many as in the first."""
+    magnitude = np.frexp((rank >> np.uint64(40)).astype(np.float64))[1].astype(np.uint64)
+    second = magnitude << np.uint64(56) | (sets.hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(8)
+    prefixes = []
+    for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True):
+        n = int(b - a)
+        length = n - -(-percent * n // 100) + 1 if n else 0
+        prefixes.append(sets.hashes[a:b][np.argsort(second[a:b], kind="stable")[: max(2 * length - 1, 0)]].view(np.int64))
+    return prefixes
 
 
 def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -130,46 +38,18 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, text: str
     if their texts are equal. Rows with a null id are left out. Other columns of `df` are
     ignored.
     """
-    texts = df.select(F.col("doc_id").cast("long"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")).where(F.col("doc_id").isNotNull())
-    base = saved(_prefixes(texts, words, percent, _common_tokens(texts, words)), "prefixes")
-    same = ["n", "low", "high"]
-    classes = base.where(F.col("n") > 0).groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    one_each = saved(
-        base.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"]).drop("low", "high"),
-        "set-classes",
-    )
 
-    tokens = one_each.select("doc_id", "n", F.explode("first").alias("token"))
-    leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("docs")).where(F.col("docs") > 1)
-    shared = saved(tokens.join(leaders.drop("docs"), "token"), "shared-tokens")
-    followers = shared.where(F.col("doc_id") != F.col("leader"))
-
-    def both_filters(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) of fitting sizes that share enough tokens in the second order.
+    def share_second(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Pairs that share enough tokens in the second order.
 
         Similar sets share one token within their prefixes, and k within prefixes that
         are k - 1 longer. The second ones are nearly twice as long, so k is their length.
         """
         for side in ("a", "b"):
-            pairs = pairs.join(one_each.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("second").alias(f"second_{side}")), side)
-        fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("keys").alias(f"second_{side}")), side)
         enough = F.floor(F.least("n_a", "n_b") * (100 - percent) / 100) + 1
-        return pairs.where(fits & (F.size(F.array_intersect("second_a", "second_b")) >= enough)).select("a", "b")
-
-    to_leaders = followers.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    direct = saved(_similar(texts, both_filters(to_leaders), words, percent), "links")
-    marked = followers.join(direct.toDF("doc_id", "leader").withColumn("linked", F.lit(True)), ["doc_id", "leader"], "left")
-    others = saved(marked.select("token", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "linked"), "followers")
-    unlinked = others.where(F.col("linked").isNull()).select("token", F.col("b").alias("a"), F.col("n_b").alias("n_a"))
-    once = F.col("linked").isNotNull() | (F.col("a") > F.col("b"))
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    further = unlinked.join(others, "token").where((F.col("a") != F.col("b")) & once & fits).select("a", "b").distinct()
-    links = direct.unionByName(_similar(texts, both_filters(further), words, percent))
+        return pairs.where(F.size(F.array_intersect("second_a", "second_b")) >= enough).select("a", "b")
 
-    component = connected(links.toDF("doc_id", "other"))
-    return (
-        base.join(classes, same, "left")
-        .join(component.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "class_id", "doc_id").alias("component_id"))
-    )
+    texts = texts_of(df, text)
+    sets = described(texts, words, percent, frequencies(texts, words), lambda sets, rank: _second_prefixes(sets, rank, percent))
+    return similar_groups(texts, sets, words, percent, by="rarest", may_link=share_second)
