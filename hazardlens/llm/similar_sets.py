@@ -33,8 +33,10 @@ from hazardlens.llm.shingles import ShingleSets, shingle_sets
 SLOTS = 1 << 18
 #: Texts whose sets a task holds at once.
 ROWS = 2000
-#: Documents in a block when pairs are compared.
+#: Pairs that a task compares at once.
 BLOCK = 1024
+#: Ids that are sent to all tasks at most, to pick texts before they are exchanged.
+SENT = 1_000_000
 #: Classes of set sizes: so many for each doubling.
 SIZES = 64
 
@@ -109,15 +111,23 @@ def described(
 def compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The rows (a, b) of `pairs` whose sets are similar enough.
 
-    Documents are dealt to blocks of about BLOCK, and a task compares the pairs of two
-    blocks. So a set travels once for each block that holds partners of it, not for each
-    partner, and a task holds two blocks at most.
+    Pairs are dealt to tasks by the document of the two that has more partners. Its set
+    travels once, with others of its block, or once for every BLOCK partners if it has more
+    than that. So a task holds few sets, and each set travels about once per partner at most.
     """
     pairs = saved(pairs, "candidate-pairs")
-    blocks = pairs.select("a").union(pairs.select("b")).distinct().count() // BLOCK + 1
-    pairs = pairs.withColumns({x: F.pmod(F.xxhash64(of), F.lit(blocks)).cast("int") for x, of in (("p", "a"), ("q", "b"))})
+    partners = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).groupBy("doc_id").agg(F.count("*").alias("n"))
+    partners = saved(partners, "partner-counts")
+    for side in ("a", "b"):
+        pairs = pairs.join(partners.toDF(side, f"n_{side}"), side)
+    more = F.col("n_a") > F.col("n_b")
+    hub, other = (F.when(more, F.col(x)).otherwise(F.col(y)) for x, y in ("ab", "ba"))
+    blocks, parts = pairs.count() // BLOCK + 1, F.ceil(F.greatest("n_a", "n_b") / BLOCK)
+    pairs = pairs.select("a", "b", F.pmod(F.xxhash64(hub), F.lit(blocks)).cast("int").alias("p"), F.pmod(F.xxhash64(other), parts).cast("int").alias("q"))
     sides = pairs.select(F.col("a").alias("doc_id"), "p", "q").union(pairs.select("b", "p", "q"))
     places = sides.groupBy("doc_id").agg(F.collect_set(F.struct("p", "q")).alias("places"))
+    if partners.count() <= SENT:  # beyond that, the join alone picks them
+        texts = texts.join(F.broadcast(partners.select("doc_id")), "doc_id", "left_semi")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _blocks(batches, words):
@@ -155,14 +165,16 @@ def _across(placed: DataFrame, one_each: DataFrame, percent: int) -> DataFrame:
     leaders = apart.select("leader").distinct()
     near = placed.join(leaders, "leader")
     met = near.select("doc_id", "own").union(near.select(F.col("leader").alias("doc_id"), F.col("its").alias("own"))).distinct()
-    grams = one_each.select("doc_id", "n", F.posexplode("rarest").alias("i", "gram"))
+    asks = apart.select("doc_id", F.lit(True).alias("asks")).distinct()
+    sets = saved(one_each.select("doc_id", "n", "rarest").join(met.join(asks, "doc_id", "left"), "doc_id"), "met-sets")
+    grams = sets.select("doc_id", "n", "own", "asks", F.posexplode("rarest").alias("i", "gram"))
     most = F.floor((F.col("n") - F.col("i")) * (100 + percent) / percent) - F.col("n")
     least = F.ceil(F.col("n") * percent / 100)
-    asking = (
-        grams.join(apart.select("doc_id", "own").distinct(), "doc_id").where(most >= least)
-        .select("gram", F.explode(F.sequence(_size_class(least), _size_class(most))).alias("size"), F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("i").alias("i_a"), F.col("own").alias("own_a"))
+    asking = grams.where(F.col("asks") & (most >= least)).select(
+        "gram", F.explode(F.sequence(_size_class(least), _size_class(most))).alias("size"),
+        F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("i").alias("i_a"), F.col("own").alias("own_a"),
     )
-    asked = grams.join(met, "doc_id").select("gram", _size_class(F.col("n")).alias("size"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "i", "own")
+    asked = grams.select("gram", _size_class(F.col("n")).alias("size"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "i", "own")
     needed = (F.col("n_a") + F.col("n_b")) * percent
     enough = F.least(F.col("n_a") - F.col("i_a"), F.col("n_b") - F.col("i")) * (100 + percent) >= needed
     pairs = asking.join(asked, ["gram", "size"]).where((F.col("own_a") != F.col("own")) & enough)
