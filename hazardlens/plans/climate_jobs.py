@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardlens.operators import correlation as corr
 from hazardlens.operators import readings as rd
-from hazardlens.operators import ridge
+from hazardlens.operators import ridge, significance
 from hazardlens.plans import inputs
 
 
@@ -121,3 +121,7 @@ def ridge_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ridge_by_region(spark: SparkSession, folder: str, lam: float = 1.0) -> DataFrame:
     return ridge.ridge_by_region(inputs.readings(spark, folder), inputs.stations(spark, folder), lam)
+
+
+def regression_significance(spark: SparkSession, folder: str) -> DataFrame:
+    return significance.regression_significance(inputs.readings(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlens.operators import boundaries as bnd
-from hazardlens.operators import cubes, rollups
+from hazardlens.operators import cubes, hotspots, rollups, significance
 from hazardlens.plans import inputs
 
 
@@ -87,3 +87,21 @@ def region_intensity(spark: SparkSession, folder: str, category=None) -> DataFra
 
 def unmatched_region_keys(spark: SparkSession, folder: str) -> DataFrame:
     return bnd.unmatched_region_keys(inputs.events(spark, folder), inputs.boundaries(spark, folder))
+
+
+def filtered_region_events(
+    spark: SparkSession, folder: str, regions=None, first_month=None, last_month=None, category=None
+) -> DataFrame:
+    return hotspots.filtered_region_events(inputs.events(spark, folder), regions, first_month, last_month, category)
+
+
+def region_month_pivot(spark: SparkSession, folder: str, year=None, category=None) -> DataFrame:
+    return hotspots.region_month_pivot(inputs.events(spark, folder), year, category)
+
+
+def hazard_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.hazard_hotspots(inputs.events(spark, folder))
+
+
+def category_anova(spark: SparkSession, folder: str) -> DataFrame:
+    return significance.category_anova(inputs.events(spark, folder))

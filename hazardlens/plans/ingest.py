@@ -8,7 +8,6 @@ returns the table it wrote, read back from storage, which also cuts the lineage.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,6 @@ REGION_CUBE = "region_cube"
 EVENTS_SPLIT = "events_split"
 INCIDENT_PARTS = "incident_parts"
 INCIDENT_FILES = "incident_files"
-COMPACT_AFTER = 32  # merge the upsert's parts once they span more folders than this
 
 
 def store_for(spark: SparkSession, folder: str, out_dir: str | None = None) -> TableStore:
@@ -49,23 +47,6 @@ def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, str
     return {name: path for name, _, path in staged}
 
 
-def file_fingerprints(spark: SparkSession, df: DataFrame) -> dict[str, str]:
-    """Identity of each input file: its path and size.
-
-    Data files are written once and never changed in place, so path and size
-    identify the rows; the modification time is left out on purpose, so that
-    copying or restoring the same files does not count their reports twice.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = {}
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out[f] = hashlib.sha1(f"{f}|{status.getLen()}".encode()).hexdigest()[:16]
-    return out
-
-
 EVENTS_CLEAN_SCHEMA = T.StructType(
     [
         T.StructField("incident_no", T.LongType()),
@@ -126,26 +107,29 @@ def ingest_boundaries(spark: SparkSession, folder: str, out_dir: str | None = No
 def upsert_disaster_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge the log into the current-incident table; the latest report wins.
 
-    Only input files not merged before are read: their reports are reduced to one
-    winner per incident and stored as one part, recorded under each file's
-    fingerprint. Merging the same files again adds nothing, and files that arrive
-    later are merged on the next run. The current table is the merge of the
-    committed parts, so a run costs its new files, not a rewrite of the whole table;
-    once the parts span too many folders they are compacted into one.
+    Each input file is reduced once to the latest report per incident and kept as a part,
+    known by the file's path, size and time of change. The table is the merge of the parts
+    of all files that the log consists of now. So a run costs its new files only, and rows
+    that were written anew, moved to other files or removed count as they now stand.
     """
     store = store_for(spark, folder, out_dir)
+    file = F.sha1(F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"))
     reports = inputs.events(spark, folder)
-    fingerprints = file_fingerprints(spark, reports)
-    done = store.committed_parts(INCIDENT_FILES)
-    new = [f for f, fp in fingerprints.items() if fp not in done]
+    listed = [row["file"] for row in reports.select(file.alias("file")).distinct().collect()]
+    parts = store.committed_parts(INCIDENT_FILES)
+    new = [f for f in listed if f not in parts]
     if new:
         run_id = new_run_id()
-        fresh = spark.read.schema(SCHEMAS[DISASTER_EVENTS]).parquet(*new)
-        path = store.stage(INCIDENT_PARTS, incidents.latest_reports(fresh), run_id, run_id)
-        store.commit(run_id, [(INCIDENT_FILES, fingerprints[f], path) for f in new])
+        fresh = reports.select("*", file.alias("file")).where(F.col("file").isin(new))
+        path = store.stage(INCIDENT_PARTS, incidents.latest_reports(fresh, by=("file",)), run_id, run_id, partition_by="file")
+        added = {f: f"{path}/file={f}" for f in new}
+        store.commit(run_id, [(INCIDENT_FILES, f, where) for f, where in added.items()])
+        parts |= added
     schema = _incident_part_schema(spark)
-    store.compact(INCIDENT_FILES, schema, incidents.merge_latest, COMPACT_AFTER)
-    return store.read_merged(INCIDENT_FILES, schema, incidents.merge_latest)
+    if not listed:
+        return spark.createDataFrame([], schema)
+    current = spark.read.schema(schema).parquet(*(parts[f] for f in listed))
+    return current if len(listed) == 1 else incidents.merge_latest(current)
 
 
 def _incident_part_schema(spark: SparkSession) -> T.StructType:

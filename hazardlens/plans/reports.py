@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.values import TIER_UNKNOWN
+from hazardlens.operators import boundaries as bnd
 from hazardlens.operators import correlation as corr
 from hazardlens.operators import forecasting as fc
 from hazardlens.operators import readings as rd
+from hazardlens.operators import region_climate as rc
 from hazardlens.operators import ridge
 from hazardlens.operators import series as ser
 from hazardlens.operators import smoothing
 from hazardlens.plans import inputs
 from hazardlens.plans.ingest import READINGS_CURRENT, READINGS_QUARANTINE, store_for
+from hazardlens.sources import read_geojson_features, write_geojson_features
 from hazardlens.sources.store import new_run_id
 
 KEY = "region_key"
@@ -131,3 +134,38 @@ def disaster_forecast_report(
         .withColumns({"label": label, "tier": F.coalesce("tier", F.lit(TIER_UNKNOWN))})
         .select(*outlook.columns, "damped", "alpha", "beta", "phi", "aicc", "status")
     )
+
+
+def build_region_climate_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write events beside climate per region and month; return the written table."""
+    table = rc.region_climate(inputs.events(spark, folder), inputs.readings(spark, folder), inputs.stations(spark, folder))
+    return _written(spark, folder, "region_climate", table, out_dir)
+
+
+def climate_driven_forecast(spark: SparkSession, folder: str, out_dir: str | None = None, h: int = 3) -> DataFrame:
+    """Expected events per region from its forecast climate; writes the regressions behind it."""
+    models = rc.climate_models(build_region_climate_table(spark, folder, out_dir))
+    return rc.climate_driven_forecast(_written(spark, folder, "region_climate_models", models, out_dir), h)
+
+
+def _written(spark: SparkSession, folder: str, name: str, table: DataFrame, out_dir: str | None) -> DataFrame:
+    store, run_id = store_for(spark, folder, out_dir), new_run_id()
+    path = store.stage(name, table, run_id)
+    store.commit(run_id, [(name, "", path)])
+    return spark.read.parquet(path)
+
+
+def publish_region_map(
+    spark: SparkSession, folder: str, geojson: str | list[str], category: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Add each region's event total to boundaries in GeoJSON files and write them as a map.
+
+    The map is GeoJSON with one feature per line, listed in the store as `region_map`.
+    """
+    features = read_geojson_features(spark, geojson)
+    totals = _written(spark, folder, "region_map_totals", bnd.published_totals(inputs.events(spark, folder), features, category), out_dir)
+    store, run_id = store_for(spark, folder, out_dir), new_run_id()
+    path = f"{store.root}/maps/region_map/run={run_id}"
+    write_geojson_features(totals, path, "geometry_json", NAMOBJ="boundary_name", Total_Bencana="total_events")
+    store.commit(run_id, [("region_map", "", path)])
+    return totals.drop("geometry_json")

@@ -7,12 +7,12 @@ from hazardlens.sources.tables import (
     SCHEMAS,
     WEATHER_STATIONS,
     InputUnreadableError,
-    read_csv_table,
     read_table,
     stream_table,
     table_path,
 )
-from hazardlens.sources.geojson import read_geojson_features
+from hazardlens.sources.csv_tables import read_csv_table
+from hazardlens.sources.geojson import read_geojson_features, write_geojson_features
 from hazardlens.sources.store import TableStore, output_root
 
 __all__ = [
@@ -29,4 +29,5 @@ __all__ = [
     "read_table",
     "stream_table",
     "table_path",
+    "write_geojson_features",
 ]

@@ -1,7 +1,8 @@
 """Where jobs write their tables, and how a write becomes current.
 
 Every write goes to a fresh folder `<root>/tables/<name>/run=<run_id>` and becomes
-visible only when a row naming it is appended to the manifest `<root>/_manifest`.
+visible only when a row naming it is added to the manifest `<root>/_manifest`. Each
+commit is a folder of its own there, so jobs may commit at the same time.
 Readers take the newest committed entry. So a rerun replaces a table without
 deleting anything, a failed run leaves the previous tables current, and a part that
 was committed once (a stream batch, an input file) is never added twice.
@@ -45,10 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor shares"
         )
-    folder = tempfile.mkdtemp(prefix="hazardlens-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hazardlens-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
@@ -109,10 +109,16 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def is_committed(self, commit_id: str) -> bool:
+        return self.exists(f"{self.manifest_path}/{commit_id}/_SUCCESS")
+
     def commit(
-        self, run_id: str, staged: list[tuple[str, str, str]], count_rows: bool = False
+        self, run_id: str, staged: list[tuple[str, str, str]], count_rows: bool = False, commit_id: str | None = None
     ) -> DataFrame:
-        """Append (table_name, part_id, path) entries, with row counts if asked."""
+        """Add (table_name, part_id, path) entries together, with row counts if asked.
+
+        With a `commit_id` of the caller's, `is_committed` tells later whether this was done.
+        """
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [
             (
@@ -128,13 +134,14 @@ class TableStore:
             for name, part_id, path in staged
         ]
         manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        # An id can only be there without _SUCCESS if its commit was cut off
+        manifest.coalesce(1).write.mode("overwrite" if commit_id else "errorifexists").parquet(f"{self.manifest_path}/{commit_id or run_id}")
         return manifest
 
     def _entries(self) -> DataFrame | None:
         if not self.exists(self.manifest_path):
             return None
-        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
+        return self.spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", True).parquet(self.manifest_path)
 
     def current_path(self, name: str) -> str | None:
         entries = self._entries()

@@ -73,29 +73,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table from `folder` with its declared schema."""
-    path = table_path(folder, name)
-    try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    except AnalysisException as exc:
-        raise InputUnreadableError(f"cannot read input table {name!r} at {path}: {exc}") from exc
+    """Read one raw table from `folder` with its declared schema.
 
-
-def read_csv_table(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:
-    """Read a raw table exported as CSV with a header, using the declared schema.
-
-    Empty fields and `NA` become null; surrounding spaces are kept, because the
-    cleaning rules decide what to trim.
+    A table that lacks a declared column is an error, not a column of nulls.
     """
-    reader = spark.read.schema(SCHEMAS[name]).option("header", True).option("nullValue", "NA")
-    reader = reader.option("mode", "FAILFAST")
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    for key, value in options.items():
-        reader = reader.option(key, value)
+    path = table_path(folder, name)
     try:
-        return reader.csv(path)
+        table = spark.read.schema(SCHEMAS[name]).parquet(path)
+        if missing := set(SCHEMAS[name].names).difference(spark.read.parquet(path).columns):
+            raise InputUnreadableError(f"input table {name!r} at {path} has no column {', '.join(sorted(missing))}")
+        return table
     except AnalysisException as exc:
-        raise InputUnreadableError(f"cannot read CSV table {name!r} at {path}: {exc}") from exc
+        raise InputUnreadableError(f"cannot read input table {name!r} at {path}: {exc}") from exc
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
