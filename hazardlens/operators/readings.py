@@ -22,6 +22,7 @@ from hazardlens.functions import (
     thousands,
 )
 from hazardlens.operators.events import MONTH_NAME_SQL, MONTH_NO_SQL, apply_filters
+from hazardlens.operators.quantiles import quantiles
 
 MEASURES = ("temperature", "humidity", "wind_speed", "rainfall")
 RESPONSE = "event_count"
@@ -160,45 +161,33 @@ def normalized_measures_by_station(raw: DataFrame) -> DataFrame:
 _QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _summary_aggs(c: str, prefix: str) -> list[Column]:
-    v = F.col(c).cast("double")
-    return [
-        F.min(v).alias(f"{prefix}_min"),
-        F.percentile(v, F.array(*[F.lit(q) for q in _QUARTILES])).alias(f"{prefix}_q"),
-        F.avg(v).alias(f"{prefix}_mean"),
-        F.max(v).alias(f"{prefix}_max"),
-        F.count(v).alias(f"{prefix}_n"),
-        F.count_if(v.isNull()).alias(f"{prefix}_missing"),
-    ]
-
-
-def _summary_row(name: str, prefix: str, with_missing: bool = True) -> Column:
-    fields = [
-        F.lit(name).alias("measure"),
-        F.col(f"{prefix}_min").alias("min"),
-        F.col(f"{prefix}_q")[0].alias("q1"),
-        F.col(f"{prefix}_q")[1].alias("median"),
-        F.col(f"{prefix}_mean").alias("mean"),
-        F.col(f"{prefix}_q")[2].alias("q3"),
-        F.col(f"{prefix}_max").alias("max"),
-        F.col(f"{prefix}_n").alias("n"),
-    ]
-    if with_missing:
-        fields.append(F.col(f"{prefix}_missing").alias("missing"))
-    return F.struct(*fields)
+def _summaries(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Six-number summary, count and missing count of each column, in long form."""
+    def stats(c: str) -> Column:
+        v = F.col(c).cast("double")
+        return F.struct(
+            F.lit(c).alias("measure"), F.min(v).alias("min"), F.avg(v).alias("mean"), F.max(v).alias("max"),
+            F.count(v).alias("n"), F.count_if(v.isNull()).alias("missing"),
+        ).alias(c)
+
+    summary = rows.groupBy(*by).agg(*map(stats, columns)).select(*by, F.inline(F.array(*columns)))
+    values = F.inline(F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns)))
+    found = quantiles(rows.select(*by, values), (*by, "measure"), _QUARTILES)
+    same = summary["measure"] == found["measure"]
+    for c in by:
+        same = same & summary[c].eqNullSafe(found[c])
+    q = F.col("quantiles")
+    return summary.join(found, same, "left").select(
+        *(summary[c] for c in by), summary["measure"], "min", q[0].alias("q1"), q[1].alias("median"), "mean", q[2].alias("q3"), "max", "n", "missing"
+    )
 
 
 def measure_summary(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Min, quartiles, mean, max, count and missing count of each measure.
 
-    One aggregation pass computes all four measures; `by` gives one summary per key
-    (for example per station) from the same plan.
+    `by` gives one summary per key (for example per station) from the same plan.
     """
-    clean = clean_readings(raw)
-    aggs = [a for i, m in enumerate(MEASURES) for a in _summary_aggs(m, f"m{i}")]
-    stats = clean.groupBy(*by).agg(*aggs) if by else clean.agg(*aggs)
-    rows = F.array(*[_summary_row(m, f"m{i}") for i, m in enumerate(MEASURES)])
-    return stats.select(*by, F.inline(rows))
+    return _summaries(clean_readings(raw), MEASURES, by)
 
 
 def measure_summary_by_station(raw: DataFrame) -> DataFrame:
@@ -207,17 +196,8 @@ def measure_summary_by_station(raw: DataFrame) -> DataFrame:
 
 def analysis_summary(raw: DataFrame) -> DataFrame:
     """The summary of the response and four measures over complete readings only."""
-    rows_ = analysis_rows(raw)
-    aggs = [a for i, c in enumerate(ANALYSIS_COLUMNS) for a in _summary_aggs(c, f"m{i}")]
-    stats = rows_.agg(*aggs)
-    summary = F.array(
-        *[_summary_row(c, f"m{i}", with_missing=False) for i, c in enumerate(ANALYSIS_COLUMNS)]
-    )
-    return (
-        stats.where(F.col("m0_n") > 0)
-        .select(F.inline(summary))
-        .withColumnRenamed("measure", "variable")
-    )
+    rows_ = _summaries(analysis_rows(raw), ANALYSIS_COLUMNS)
+    return rows_.where("n > 0").drop("missing").withColumnRenamed("measure", "variable")
 
 
 def measure_extremes(raw: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def read_csv_table(spark: SparkSession, path: str | list[str], name: str, header
     or time that cannot be read. A file without one of the headers stops the read with an
     error that names both.
     """
-    wanted = [(headers or HEADERS.get(name, {})).get(f.name, f.name) for f in SCHEMAS[name]]
+    headers = HEADERS.get(name, {}) if headers is None else headers
+    wanted = [headers.get(f.name, f.name) for f in SCHEMAS[name]]
     fields = [f"c{i}" for i in range(WIDEST)]
     reader = spark.read.schema(", ".join(f"{c} string" for c in fields)).option("multiLine", True).option("escape", '"')
     try:

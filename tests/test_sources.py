@@ -1,5 +1,6 @@
-"""Readers: declared-schema CSV and GeoJSON round trips from the Parquet tables."""
+"""Readers: CSV deliveries with their own headers, and GeoJSON collections."""
 
+import datetime as dt
 import json
 import os
 
@@ -7,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazardlens.operators import boundaries as bnd
-from hazardlens.sources import InputUnreadableError, read_csv_table, read_geojson_features
+from hazardlens.plans import reports
+from hazardlens.sources import InputUnreadableError, read_csv_table, read_geojson_features, read_table
 from hazardlens.sources.tables import CLIMATE_MONTHS, DISASTER_EVENTS
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
@@ -21,16 +23,36 @@ def _folder():
 def test_csv_round_trip(spark, tmp_path, name):
     src = spark.read.parquet(f"{_folder()}/{name}.parquet")
     out = str(tmp_path / name)
-    # Quote every field so that surrounding spaces and empty strings survive; NA marks null.
-    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    src.write.option("header", True).option("quoteAll", True).option("nullValue", "NA").option(
-        "escape", '"'
-    ).option("timestampFormat", micros).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    ).csv(out)
-    back = read_csv_table(spark, out, name, escape='"', multiLine="true", timestampFormat=micros)
-    assert back.schema == src.schema or [f.dataType for f in back.schema] == [f.dataType for f in src.schema]
-    assert_same_rows(back.toPandas(), src.toPandas())
+    texts = src.select(*(src[c].cast("string").alias(c) for c in src.columns))
+    texts.write.options(header=True, quoteAll=True, nullValue="NA", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(out)
+    back = read_csv_table(spark, out, name, headers={})
+    assert [f.dataType for f in back.schema] == [f.dataType for f in src.schema]
+    want = src.toPandas()
+    for column in want.select_dtypes(["object", "string"]):
+        want[column] = [v if not isinstance(v, str) else (v.strip(" \t") if v.strip(" \t") not in ("", "NA") else None) for v in want[column]]
+    assert_same_rows(back.toPandas(), want)
+
+
+def test_csv_values_are_found_by_header(spark, tmp_path):
+    # made-up readings; the second file has other columns first, a line break, and bad numbers
+    first = 'station_id,obs_year,BULAN,JUMLAH BENCANA [Y],SUHU [X1],KELEMBAPAN [X2],KECEPATAN ANGIN [X3],CURAH HUJAN [X4],submitted_at\n1,2020, MEI ,3,27.5,80,-,1e2,2020-06-01 00:00:00\n'
+    second = 'note,submitted_at,CURAH HUJAN [X4],KECEPATAN ANGIN [X3],KELEMBAPAN [X2],SUHU [X1],JUMLAH BENCANA [Y],BULAN,obs_year,station_id\n"two\nlines, ""quoted""",never,12 mm,NaN,,2d,4.5,NA,2021,2\n'
+    (tmp_path / "a.csv").write_text(first)
+    (tmp_path / "b.csv").write_text("﻿" + second)
+    rows = {r["station_id"]: tuple(r)[1:] for r in read_csv_table(spark, str(tmp_path), CLIMATE_MONTHS).collect()}
+    assert rows == {1: (2020, "MEI", 3, 27.5, 80.0, None, 100.0, dt.datetime(2020, 6, 1)), 2: (2021, None, None, None, None, None, None, None)}
+
+
+def test_a_missing_header_is_named(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("station_id,obs_year,BULAN\n1,2020,MEI\n")
+    with pytest.raises(Exception, match=r"(?s)short\.csv has no column.*SUHU \[X1\]"):
+        read_csv_table(spark, str(tmp_path), CLIMATE_MONTHS).collect()
+
+
+def test_a_missing_table_column_is_named(spark, tmp_path):
+    spark.range(1).withColumnRenamed("id", "station").write.parquet(str(tmp_path / f"{CLIMATE_MONTHS}.parquet"))
+    with pytest.raises(InputUnreadableError, match="station_id"):
+        read_table(spark, str(tmp_path), CLIMATE_MONTHS)
 
 
 def _feature_collection(folder):
@@ -55,22 +77,38 @@ def test_geojson_collection_and_lines_give_same_boundaries(spark, tmp_path):
     a = read_geojson_features(spark, str(whole))
     b = read_geojson_features(spark, str(lines), one_feature_per_line=True)
     assert a.count() == len(collection["features"])
-    clean_a, _ = bnd.parse_boundaries(a.withColumn("province_code", a["feature_id"].cast("int") * 0))
-    clean_b, _ = bnd.parse_boundaries(b.withColumn("province_code", b["feature_id"].cast("int") * 0))
+    clean_a, _ = bnd.parse_boundaries(a)
+    clean_b, _ = bnd.parse_boundaries(b)
     assert_same_rows(clean_a.toPandas(), clean_b.toPandas())
     want = {f["id"] for f in collection["features"] if f["geometry"] and f["geometry"]["type"] in ("Polygon", "MultiPolygon")}
     assert {r["feature_id"] for r in clean_a.collect()} == want
 
 
+def test_map_is_published_with_totals(spark, tmp_path, out_dir):
+    collection = _feature_collection(_folder())
+    (tmp_path / "map.geojson").write_text(json.dumps(collection))
+    rows = {r["feature_id"]: r for r in reports.publish_region_map(spark, _folder(), str(tmp_path / "map.geojson"), out_dir=out_dir).collect()}
+    totals = bnd.region_map_totals(read_table(spark, _folder(), DISASTER_EVENTS), read_table(spark, _folder(), "boundary_features"))
+    want = {r["feature_id"]: r["total_events"] for r in totals.collect() if r["feature_id"] in rows}
+    assert {i: r["total_events"] for i, r in rows.items()} == want and sum(want.values()) > 0
+    written = [json.loads(line) for root, _, files in os.walk(out_dir) if "/maps/" in root for f in files if f.endswith(".txt") for line in open(f"{root}/{f}")]
+    geometries = {(f["properties"]["NAMOBJ"], json.dumps(f["geometry"])) for f in collection["features"]}
+    assert len(written) == len(rows)
+    assert all((f["properties"]["NAMOBJ"], json.dumps(f["geometry"])) in geometries for f in written)
+    assert sum(f["properties"]["Total_Bencana"] for f in written) == sum(want.values())
+
+
 def test_broken_geojson_fails_with_its_path(spark, tmp_path):
-    broken = tmp_path / "broken.geojson"
+    broken, other = tmp_path / "broken.geojson", tmp_path / "other.geojson"
     # Deliberately truncated GeoJSON, made up for the test.
     broken.write_text('{"type": "FeatureCollection", "features": [ {"type": "Feat')
-    with pytest.raises(Exception) as info:
-        read_geojson_features(spark, str(broken)).count()
-    assert "broken" in str(info.value) or "Malformed" in str(info.value) or "FAILFAST" in str(info.value)
+    other.write_text('{"no": "features"}')
+    for file in (broken, other):
+        with pytest.raises(Exception, match=file.name):
+            read_geojson_features(spark, str(file)).collect()
 
 
 def test_missing_input_is_named(spark, tmp_path):
-    with pytest.raises(InputUnreadableError, match="nowhere"):
-        read_geojson_features(spark, str(tmp_path / "nowhere.geojson"))
+    for read in (lambda p: read_geojson_features(spark, p), lambda p: read_csv_table(spark, p, CLIMATE_MONTHS)):
+        with pytest.raises(InputUnreadableError, match="nowhere"):
+            read(str(tmp_path / "nowhere.file"))

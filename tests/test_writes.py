@@ -2,6 +2,7 @@
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,9 @@ from hazardlens.operators import cubes, incidents
 from hazardlens.operators import readings as rd
 from hazardlens.plans import ingest
 from hazardlens.sources import InputUnreadableError
+from hazardlens.sources.store import TableStore, new_run_id
 from hazardlens.streaming import jobs as streams
+from hazardlens.streaming.merge import run_merging_stream
 from tests.conftest import data_root
 from tests.frames import assert_same_rows, duck
 
@@ -191,7 +194,7 @@ def test_upsert_merges_files_that_arrive_later(spark, out_dir, tmp_path):
 
 
 def test_compaction_keeps_results_and_replays(spark, out_dir, tmp_path, monkeypatch):
-    from hazardlens.sources.store import TableStore, output_root, source_root
+    from hazardlens.sources.store import output_root, source_root
 
     monkeypatch.setattr(streams, "COMPACT_AFTER", 2)
     folder = _folder()
@@ -209,15 +212,52 @@ def test_compaction_keeps_results_and_replays(spark, out_dir, tmp_path, monkeypa
     assert_same_rows(again.toPandas(), cubes.month_cube(events).toPandas())
 
 
-def test_upsert_compaction(spark, out_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "COMPACT_AFTER", 1)
-    folder = _folder()
+def test_upsert_follows_the_files_of_the_log(spark, out_dir, tmp_path):
+    folder, landing = _folder(), str(tmp_path / "landing")
     files = _split_events(spark, folder, str(tmp_path / "parts"), 3)
     table = tmp_path / "landing" / "disaster_events.parquet"
     table.mkdir(parents=True)
-    want = duck(folder).execute(incidents.LATEST_REPORTS_SQL).df()
-    for i, f in enumerate(files):
+
+    def upserted_equals_the_log():
+        merged = ingest.upsert_disaster_events(spark, landing, out_dir).toPandas()
+        assert_same_rows(merged, duck_over(str(table)))
+
+    def duck_over(path):
+        con = duck(folder)
+        con.execute(f"CREATE OR REPLACE VIEW disaster_events AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        return con.execute(incidents.LATEST_REPORTS_SQL).df()
+
+    for i, f in enumerate(files):  # files arrive one by one
         os.rename(f, table / f"part{i}.parquet")
-        ingest.upsert_disaster_events(spark, str(tmp_path / "landing"), out_dir)
-    merged = ingest.upsert_disaster_events(spark, str(tmp_path / "landing"), out_dir).toPandas()
-    assert_same_rows(merged, want)
+        upserted_equals_the_log()
+    rows = pq.read_table(table / "part0.parquet")
+    pq.write_table(rows.slice(0, 50), table / "again-a.parquet", use_deprecated_int96_timestamps=True)  # the same rows, written anew
+    pq.write_table(rows.slice(50), table / "again-b.parquet", use_deprecated_int96_timestamps=True)
+    os.remove(table / "part0.parquet")
+    upserted_equals_the_log()
+    os.remove(table / "part1.parquet")  # withdrawn reports disappear
+    upserted_equals_the_log()
+
+
+def test_jobs_may_commit_at_the_same_time(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    df = spark.range(5).coalesce(1)
+
+    def write(i):
+        run_id = new_run_id()
+        store.commit(run_id, [("t", str(i), store.stage("t", df, run_id, str(i)))])
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, range(24)))
+    assert set(store.committed_parts("t")) == {str(i) for i in range(24)}
+
+
+def test_a_replayed_batch_is_counted_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    spark.range(7).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
+    for _ in range(2):  # a new checkpoint of the same name replays batch 0
+        checkpoint = tmp_path / "checkpoint"
+        run_merging_stream(stream, store, str(checkpoint), lambda batch: {"t": batch})
+        os.rename(checkpoint, tmp_path / f"old-{new_run_id()}")
+    assert [spark.read.parquet(p).count() for p in store.committed_parts("t").values()] == [7]
