@@ -1,11 +1,11 @@
 """Removing lines that repeat an earlier line, exactly or nearly.
 
 An exact set-similarity join. A line's tokens are its five-word shingles, ordered by
-rarity: shingles of long words first, as those are the rarest. A line of fewer words, such
-as a menu entry or a footer, is one token, so it only equals lines of the same words. Two lines with a Jaccard
-similarity of SIMILAR or more share one of the first few tokens (the prefix), have about
-as many tokens (length), and share a token early enough to reach the similarity at all
-(position). Pairs that pass are verified on all their tokens.
+rarity: how many lines hold them, as a table of fixed size estimates it for the whole corpus.
+A line of fewer words, such as a menu entry or a footer, is one token, so it only equals
+lines of the same words. Two lines with a Jaccard similarity of SIMILAR or more share one of
+the first few tokens (the prefix), have about as many tokens (length), and share a token early
+enough to reach the similarity at all (position). Pairs that pass are verified on all tokens.
 
 Among the lines that share a token, each is first compared with the earliest. Only lines
 that this does not remove are compared with the others before them, so a group of copies
@@ -14,12 +14,13 @@ costs its size, not its square. Everything runs as Spark expressions and joins.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.llm.scratch import saved
+from hazardlens.llm.similar_sets import SENT, size_class
 
 WORDS = 5
 SIMILAR = 0.8
@@ -31,28 +32,44 @@ SHINGLE = (
     rf"|(?<=^\x20?)[^\x20]++(?:\x20[^\x20]++){{0,{WORDS - 2}}}(?=\x20?\z)))"
 )
 
-#: A line's place in the corpus is one number: its document's id, then so many bits for
-#: its number within the document.
-LINE_BITS = 24
+#: Lines that share a token are also told apart by size if there are more than this.
+CROWD = 50
+#: Tokens are counted in 2 ** SLOT_BITS slots, by hash.
+SLOT_BITS = 18
 
 
 def _tokens(line: Column) -> Column:
-    """Distinct shingles as numbers that sort by rarity: length, then hash."""
+    """Distinct shingles of a line as 32-bit hashes.
+
+    Lines are compared on them alone. Only tokens that two similar lines do not share could be
+    mistaken for each other, which happens to one pair in hundreds of millions.
+    """
     plain = F.when(line.rlike(r"[\t\x0B\f\r]|\x20\x20"), F.regexp_replace(line, r"[\x20\t\x0B\f\r]+", " ")).otherwise(line)
     shingles = F.regexp_extract_all(plain, F.lit(SHINGLE), 1)
-    keys = F.transform(shingles, lambda s: F.shiftleft(127 - F.least(F.octet_length(s), F.lit(127)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(s), 8))
-    return F.sort_array(F.array_distinct(keys))
+    return F.array_distinct(F.transform(shingles, lambda shingle: F.shiftright(F.xxhash64(shingle), 32).cast("int")))
+
 
+def _slot(token: Column) -> Column:
+    return F.shiftrightunsigned(token, 32 - SLOT_BITS)
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once a row, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+
+def _commonness(lines: DataFrame) -> Column:
+    """How common the token at hand is, from 0 to 126: a byte for each slot of hashes.
+
+    Slots are summed within each task before they are exchanged, and there are never more
+    than 2 ** SLOT_BITS of them, so the result may go to every task.
+    """
+    counted = lines.select(F.explode("tokens").alias("token")).groupBy(_slot(F.col("token")).alias("slot")).count().collect()
+    levels = bytearray(1 << SLOT_BITS)
+    for slot, n in counted:
+        levels[slot] = min(int(8 * math.log2(1 + n)), 126)
+    return F.lit(levels)
 
 
 def _lines(df: DataFrame, text: str) -> DataFrame:
-    """(at, line): every line and its place."""
-    numbered = df.select("doc_id", F.posexplode(F.split(F.col(text), "\n")).alias("_n", "line"))
-    return numbered.select((F.shiftleft(F.col("doc_id").cast("long"), LINE_BITS) + F.col("_n")).alias("at"), "line")
+    """(at, line): every line and its place, which is its document's id and its number there."""
+    numbered = df.select("doc_id", F.posexplode(F.split(F.col(text), "\n")).alias("_n", "line")).where("doc_id IS NOT NULL")
+    return numbered.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("_n").alias("n")).alias("at"), "line")
 
 
 def _overlap(n: Column, m: Column) -> Column:
@@ -74,45 +91,55 @@ def _may_match(a: str, b: str) -> Column:
 
 def _verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     """The places `at` of pairs (at, earlier) whose tokens are similar."""
-    both = F.size(F.array_intersect("tokens", "others"))
+    both = F.size(F.array_intersect("_tokens", "_others"))
     return (
-        pairs.join(tokens, "at").join(tokens.toDF("earlier", "others"), "earlier")
-        .where(both >= _overlap(F.size("tokens"), F.size("others"))).select("at").distinct()
+        pairs.join(tokens.toDF("_at", "_tokens"), F.col("at") == F.col("_at")).join(tokens.toDF("_earlier", "_others"), F.col("earlier") == F.col("_earlier"))
+        .where(both >= _overlap(F.size("_tokens"), F.size("_others"))).select("at").distinct()
     )
 
 
 def repeated_lines(df: DataFrame, text: str = "text") -> DataFrame:
     """(at): places of all lines that equal or nearly equal an earlier line."""
     lines = _lines(df, text)
-    tokens = _tokens(F.col("line"))
-
-    def start(tokens: Column) -> Column:
-        n = F.size(tokens)
-        return F.struct(n.alias("n"), F.slice(tokens, F.lit(1), n - F.ceil(SIMILAR * n - 1e-9).cast("int") + 1).alias("prefix"))
-
-    hashed = lines.select(
-        "at", F.xxhash64("line").alias("same"), F.xxhash64(F.lit(1), "line").alias("same2"), _once(tokens, start).alias("_start")
-    )
-    keyed = saved(hashed, "line-prefixes").where(F.col("_start.n") > 0).select("at", "same", "same2", "_start.*")
+    hashed = lines.select("at", F.xxhash64("line").alias("same"), F.xxhash64(F.lit(1), "line").alias("same2"), _tokens(F.col("line")).alias("tokens"))
+    keyed = saved(hashed, "line-tokens").where(F.size("tokens") > 0)
     first = keyed.groupBy("same", "same2").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
     copies = keyed.select("at", "same", "same2").join(first.where(F.col("copies") > 1).withColumnRenamed("at", "first"), ["same", "same2"]).where(F.col("at") != F.col("first")).select("at")
     copies = saved(copies, "line-copies")
 
-    entries = keyed.join(copies, "at", "left_anti").select("at", "n", F.posexplode("prefix").alias("i", "token"))
+    levels = _commonness(keyed)
+
+    def rank(token: Column) -> Column:
+        """The token's place in the order of all tokens: its commonness, then its hash."""
+        level = F.ascii(F.substring(levels, _slot(token) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("long"), 32) + token.cast("long")
+
+    n = F.size("tokens")
+    prefix = F.slice(F.array_sort(F.transform("tokens", rank)), F.lit(1), n - F.ceil(SIMILAR * n - 1e-9).cast("int") + 1)
+    prefixes = saved(keyed.join(copies, "at", "left_anti").select("at", n.alias("n"), prefix.alias("prefix")), "line-prefixes")
+    entries = prefixes.select("at", "n", F.posexplode("prefix").alias("i", "token"))
     heads = entries.groupBy("token").agg(F.min("at").alias("head"), F.count("*").alias("lines")).where(F.col("lines") > 1)
-    shared = saved(entries.join(heads, "token").drop("lines"), "shared-tokens")
-    needed = shared.select("at").distinct()
-    of_docs = needed.select(F.shiftright("at", LINE_BITS).alias("doc_id")).distinct()
-    wanted = _lines(df.join(of_docs, "doc_id", "left_semi"), text).join(needed, "at")
-    all_tokens = saved(wanted.select("at", tokens.alias("tokens")), "line-tokens")
-
-    a = shared.toDF("token", "at", "n_a", "i_a", "head")
-    b = shared.toDF("token", "earlier", "n_b", "i_b", "head_b").drop("head_b")
+    shared = entries.join(heads, "token").withColumn("crowded", F.col("lines") > CROWD).drop("lines")
+    shared = saved(shared, "shared-tokens")
+    compared = saved(shared.select("at").distinct(), "compared-places")
+    if compared.count() <= SENT:  # beyond that, the join exchanges the tokens of all lines
+        compared = F.broadcast(compared)
+    all_tokens = saved(keyed.select("at", "tokens").join(compared, "at", "left_semi"), "compared-lines")
+
+    a = shared.toDF("token", "at", "n_a", "i_a", "head", "crowded")
+    b = shared.drop("head", "crowded").toDF("token", "earlier", "n_b", "i_b")
     leading = b.join(shared.where(F.col("at") == F.col("head")).select("token", F.col("at").alias("earlier")), ["token", "earlier"])
     to_first = a.join(leading, "token").where((F.col("at") != F.col("earlier")) & _may_match("a", "b"))
     near = saved(_verified(to_first.select("at", "earlier").distinct(), all_tokens), "near-lines")
     rest = a.where(F.col("at") != F.col("head")).join(near, "at", "left_anti")
-    others = rest.join(b, "token").where((F.col("earlier") < F.col("at")) & (F.col("earlier") != F.col("head")) & _may_match("a", "b"))
+    # where many lines meet, each asks only for the sizes that its place leaves possible, so
+    # one that was edited much never meets the many copies of what it was
+    most = F.floor((F.col("n_a") - F.col("i_a")) * (1 + SIMILAR) / SIMILAR + 1e-9) - F.col("n_a")
+    least = F.ceil(SIMILAR * F.col("n_a") - 1e-9)
+    sizes = F.when(F.col("crowded"), F.sequence(size_class(least), size_class(most))).otherwise(F.array(F.lit(-1)))
+    rest = rest.where(most >= least).withColumn("size", F.explode(sizes))
+    met = shared.select("token", F.col("at").alias("earlier"), F.col("n").alias("n_b"), F.col("i").alias("i_b"), F.when(F.col("crowded"), size_class(F.col("n"))).otherwise(-1).alias("size"))
+    others = rest.join(met, ["token", "size"]).where((F.col("earlier") < F.col("at")) & (F.col("earlier") != F.col("head")) & _may_match("a", "b"))
     further = _verified(others.select("at", "earlier").distinct(), all_tokens)
     return copies.unionByName(near).unionByName(further)
 
@@ -122,14 +149,12 @@ def remove_repeated_lines(df: DataFrame, text: str = "text") -> DataFrame:
 
     Lines are ordered by document id, then by number. A line goes if any earlier line is
     similar enough, whether that one stays or goes. Blank lines always
-    stay. Null texts stay null; a text may become empty. Ids must lie between 0 and
-    2**39; rows with equal ids and texts lose the same lines, and a null id loses none.
+    stay. Null texts stay null; a text may become empty. Rows with equal ids and texts lose
+    the same lines, and a null id loses none.
     A column named `n_removed` is replaced; all others are kept.
     """
     removed = saved(repeated_lines(df, text), "repeated-lines")
-    by_doc = removed.groupBy(F.shiftright("at", LINE_BITS).alias("_doc")).agg(
-        F.collect_set(F.col("at").bitwiseAND(F.lit((1 << LINE_BITS) - 1)).cast("int")).alias("_gone")
-    )
+    by_doc = removed.groupBy(F.col("at.doc_id").alias("_doc")).agg(F.collect_set("at.n").alias("_gone"))
     kept = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("_gone", i))
     return (
         df.join(by_doc, F.col("doc_id") == F.col("_doc"), "left")

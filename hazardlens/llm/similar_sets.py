@@ -149,7 +149,8 @@ def compared(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
     return sets.groupBy("p", "q").cogroup(pairs.groupBy("p", "q")).applyInArrow(compare, "a long, b long")
 
 
-def _size_class(n: Column) -> Column:
+def size_class(n: Column) -> Column:
+    """Sets of nearly the same size share a class; larger sets never have a lower one."""
     return F.floor(F.log2(n) * SIZES).cast("int")
 
 
@@ -171,10 +172,10 @@ def _across(placed: DataFrame, one_each: DataFrame, percent: int) -> DataFrame:
     most = F.floor((F.col("n") - F.col("i")) * (100 + percent) / percent) - F.col("n")
     least = F.ceil(F.col("n") * percent / 100)
     asking = grams.where(F.col("asks") & (most >= least)).select(
-        "gram", F.explode(F.sequence(_size_class(least), _size_class(most))).alias("size"),
+        "gram", F.explode(F.sequence(size_class(least), size_class(most))).alias("size"),
         F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("i").alias("i_a"), F.col("own").alias("own_a"),
     )
-    asked = grams.select("gram", _size_class(F.col("n")).alias("size"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "i", "own")
+    asked = grams.select("gram", size_class(F.col("n")).alias("size"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "i", "own")
     needed = (F.col("n_a") + F.col("n_b")) * percent
     enough = F.least(F.col("n_a") - F.col("i_a"), F.col("n_b") - F.col("i")) * (100 + percent) >= needed
     pairs = asking.join(asked, ["gram", "size"]).where((F.col("own_a") != F.col("own")) & enough)
