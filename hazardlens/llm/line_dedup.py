@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.llm.scratch import saved
-from hazardlens.llm.similar_sets import SENT, size_class
+from hazardlens.llm.similar_sets import CROWD, SENT, size_class
 
 WORDS = 5
 SIMILAR = 0.8
@@ -32,8 +32,6 @@ SHINGLE = (
     rf"|(?<=^\x20?)[^\x20]++(?:\x20[^\x20]++){{0,{WORDS - 2}}}(?=\x20?\z)))"
 )
 
-#: Lines that share a token are also told apart by size if there are more than this.
-CROWD = 50
 #: Tokens are counted in 2 ** SLOT_BITS slots, by hash.
 SLOT_BITS = 18
 

@@ -37,6 +37,8 @@ ROWS = 2000
 BLOCK = 1024
 #: Ids that are sent to all tasks at most, to pick texts before they are exchanged.
 SENT = 1_000_000
+#: Documents that share an n-gram are also told apart by size if there are more than this.
+CROWD = 50
 #: Classes of set sizes: so many for each doubling.
 SIZES = 64
 
@@ -160,7 +162,8 @@ def _across(placed: DataFrame, one_each: DataFrame, percent: int) -> DataFrame:
     `placed` holds (doc_id, leader, own, its): each document, the one it was compared with,
     and the components of both. An n-gram at place i of a set of n leaves n - i for the two
     sets to share, which bounds the size of the other set. A document asks only for sizes
-    within the bound, so one with many edits of its own never meets the copies it resembles.
+    within the bound where many share an n-gram, so one with many edits of its own never meets
+    the copies it resembles.
     """
     apart = placed.where("own != its")
     leaders = apart.select("leader").distinct()
@@ -169,13 +172,16 @@ def _across(placed: DataFrame, one_each: DataFrame, percent: int) -> DataFrame:
     asks = apart.select("doc_id", F.lit(True).alias("asks")).distinct()
     sets = saved(one_each.select("doc_id", "n", "rarest").join(met.join(asks, "doc_id", "left"), "doc_id"), "met-sets")
     grams = sets.select("doc_id", "n", "own", "asks", F.posexplode("rarest").alias("i", "gram"))
+    holders = grams.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1")
+    grams = grams.join(holders.select("gram", (F.col("docs") > CROWD).alias("crowded")), "gram")
     most = F.floor((F.col("n") - F.col("i")) * (100 + percent) / percent) - F.col("n")
     least = F.ceil(F.col("n") * percent / 100)
     asking = grams.where(F.col("asks") & (most >= least)).select(
-        "gram", F.explode(F.sequence(size_class(least), size_class(most))).alias("size"),
+        "gram", F.explode(F.when(F.col("crowded"), F.sequence(size_class(least), size_class(most))).otherwise(F.array(F.lit(-1)))).alias("size"),
         F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("i").alias("i_a"), F.col("own").alias("own_a"),
     )
-    asked = grams.select("gram", size_class(F.col("n")).alias("size"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "i", "own")
+    own_size = F.when(F.col("crowded"), size_class(F.col("n"))).otherwise(-1)
+    asked = grams.select("gram", own_size.alias("size"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "i", "own")
     needed = (F.col("n_a") + F.col("n_b")) * percent
     enough = F.least(F.col("n_a") - F.col("i_a"), F.col("n_b") - F.col("i")) * (100 + percent) >= needed
     pairs = asking.join(asked, ["gram", "size"]).where((F.col("own_a") != F.col("own")) & enough)
