@@ -64,7 +64,7 @@ def read_csv_table(spark: SparkSession, path: str | list[str], name: str, header
             start = 0
             for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True) if runs else ():
                 if file != current:
-                    header = [(batch[c][start].as_py() or "").strip("﻿ \t") for c in fields]
+                    header = [(batch[c][start].as_py() or "").strip("\ufeff \t") for c in fields]
                     if missing := [h for h in wanted if h not in header]:
                         raise ValueError(f"{file} has no column {', '.join(map(repr, missing))}")
                     current, places, start = file, [header.index(h) for h in wanted], start + 1

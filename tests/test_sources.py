@@ -38,7 +38,7 @@ def test_csv_values_are_found_by_header(spark, tmp_path):
     first = 'station_id,obs_year,BULAN,JUMLAH BENCANA [Y],SUHU [X1],KELEMBAPAN [X2],KECEPATAN ANGIN [X3],CURAH HUJAN [X4],submitted_at\n1,2020, MEI ,3,27.5,80,-,1e2,2020-06-01 00:00:00\n'
     second = 'note,submitted_at,CURAH HUJAN [X4],KECEPATAN ANGIN [X3],KELEMBAPAN [X2],SUHU [X1],JUMLAH BENCANA [Y],BULAN,obs_year,station_id\n"two\nlines, ""quoted""",never,12 mm,NaN,,2d,4.5,NA,2021,2\n'
     (tmp_path / "a.csv").write_text(first)
-    (tmp_path / "b.csv").write_text("﻿" + second)
+    (tmp_path / "b.csv").write_text("\ufeff" + second)
     rows = {r["station_id"]: tuple(r)[1:] for r in read_csv_table(spark, str(tmp_path), CLIMATE_MONTHS).collect()}
     assert rows == {1: (2020, "MEI", 3, 27.5, 80.0, None, 100.0, dt.datetime(2020, 6, 1)), 2: (2021, None, None, None, None, None, None, None)}
 
