@@ -16,6 +16,12 @@ from hazardlens.operators.readings import CURRENT_READINGS_SQL, MEASURES, RESPON
 KEY = ["region_code", "period"]
 
 
+def regional_measures(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Mean measures per region and month over its stations, each of which counts once a month."""
+    placed = current_readings(readings)[0].join(stations.select("station_id", "region_code"), "station_id")
+    return placed.groupBy(*KEY).agg(*(F.avg(m).alias(m) for m in MEASURES), F.count("*").alias("stations"))
+
+
 def region_climate(events: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Incidents and mean measures per region and month that any station reported on.
 
@@ -23,9 +29,7 @@ def region_climate(events: DataFrame, readings: DataFrame, stations: DataFrame)
     """
     current = latest_reports(events).select("region_code", month_start("event_year", month_number("month_raw")).alias("period"))
     incidents = current.where("region_code IS NOT NULL AND period IS NOT NULL").groupBy(*KEY).agg(F.count("*").alias("events"))
-    placed = current_readings(readings)[0].join(stations.select("station_id", "region_code"), "station_id")
-    climate = placed.groupBy(*KEY).agg(*(F.avg(m).alias(m) for m in MEASURES), F.count("*").alias("stations"))
-    joined = climate.join(incidents, KEY, "left")
+    joined = regional_measures(readings, stations).join(incidents, KEY, "left")
     return joined.select(*KEY, F.coalesce("events", F.lit(0)).cast("long").alias(RESPONSE), *MEASURES, "stations")
 
 

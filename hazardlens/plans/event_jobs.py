@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlens.operators import boundaries as bnd
-from hazardlens.operators import cubes, hotspots, rollups, significance
+from hazardlens.operators import cubes, hotspots, nowcast, priorities, rollups, significance
 from hazardlens.plans import inputs
 
 
@@ -105,3 +107,11 @@ def hazard_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_anova(spark: SparkSession, folder: str) -> DataFrame:
     return significance.category_anova(inputs.events(spark, folder))
+
+
+def mitigation_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    return priorities.mitigation_priorities(inputs.events(spark, folder))
+
+
+def nowcast_event_counts(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    return nowcast.nowcast_event_counts(inputs.events(spark, folder), as_of)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from hazardlens.functions.values import TIER_UNKNOWN
 from hazardlens.operators import boundaries as bnd
+from hazardlens.operators import climate_effects, climate_map, climate_trends
 from hazardlens.operators import correlation as corr
 from hazardlens.operators import forecasting as fc
 from hazardlens.operators import readings as rd
 from hazardlens.operators import region_climate as rc
 from hazardlens.operators import ridge
 from hazardlens.operators import series as ser
-from hazardlens.operators import smoothing
+from hazardlens.operators import smoothing, versions
 from hazardlens.plans import inputs
 from hazardlens.plans.ingest import READINGS_CURRENT, READINGS_QUARANTINE, store_for
 from hazardlens.sources import read_geojson_features, write_geojson_features
@@ -148,6 +149,31 @@ def climate_driven_forecast(spark: SparkSession, folder: str, out_dir: str | Non
     return rc.climate_driven_forecast(_written(spark, folder, "region_climate_models", models, out_dir), h)
 
 
+def hazard_climate_effects(spark: SparkSession, folder: str, out_dir: str | None = None, lam: float = 0.001) -> DataFrame:
+    """A Poisson regression of each hazard's events on the climate; writes the regional climate."""
+    measures = rc.regional_measures(inputs.readings(spark, folder), inputs.stations(spark, folder))
+    measures = _written(spark, folder, "region_measures", measures, out_dir)
+    return climate_effects.hazard_climate_effects(measures, climate_effects.category_incidents(inputs.events(spark, folder)), lam)
+
+
+def climate_change_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Long-term trend of each measure and of disasters per region; writes the yearly changes."""
+    changes = climate_trends.yearly_changes(inputs.readings(spark, folder), inputs.stations(spark, folder))
+    return climate_trends.climate_change_report(_written(spark, folder, "climate_yearly_changes", changes, out_dir))
+
+
+def estimate_region_climate(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Write the estimated monthly climate of every region on the map; return the written table."""
+    points = climate_map.feature_points(bnd.parse_boundaries(inputs.boundaries(spark, folder))[0])
+    readings = rd.current_readings(inputs.readings(spark, folder))[0]
+    return _written(spark, folder, "region_climate_estimates", climate_map.estimate_region_climate(points, readings, inputs.stations(spark, folder), k), out_dir)
+
+
+def incident_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of every incident; return the written table."""
+    return _written(spark, folder, "incident_history", versions.incident_history(inputs.events(spark, folder)), out_dir)
+
+
 def _written(spark: SparkSession, folder: str, name: str, table: DataFrame, out_dir: str | None) -> DataFrame:
     store, run_id = store_for(spark, folder, out_dir), new_run_id()
     path = store.stage(name, table, run_id)
