@@ -97,14 +97,11 @@ def category_month_pivot(
             for i, name in enumerate(month_cols)
         ],
         F.sum("n").cast("bigint").alias("total"),
+        _count().alias("_cells"),
     )
-    # One row: the number of cells, from the same aggregated rows.
-    n_cells = cells.agg(_count().alias("n_cells"))
-    return (
-        pivot.crossJoin(F.broadcast(n_cells))
-        .where(F.col("n_cells") >= min_cells)
-        .select("category", *month_cols, "total")
-    )
+    # one row per category, so the window over all of them is small
+    every = F.sum("_cells").over(Window.partitionBy())
+    return pivot.withColumn("_every", every).where(F.col("_every") >= min_cells).select("category", *month_cols, "total")
 
 
 def category_profile(events: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def test_forecast_report_is_consistent_with_its_models(spark, out_dir):
     folder = os.path.join(data_root(), "sf0.01")
     out = reports.disaster_forecast_report(spark, folder, out_dir)
     store = ingest.store_for(spark, folder, out_dir)
-    models = store.read("forecast_models").where("status = 'ok'")
+    models = store.read("forecast_models")  # one that did not converge still forecasts
     steps = store.read("forecast_steps")
     first = steps.where("step = 1").join(models, "region_key").select(
         "forecast", (F.col("level") + F.col("phi") * F.col("trend")).alias("expected")
