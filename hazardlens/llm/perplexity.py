@@ -6,6 +6,10 @@ that are scored are those that were counted, so every n-gram met has its own ent
 language's model is one sorted array of packed n-grams beside their log probabilities,
 searched by bisection.
 
+A text must not vouch for itself. An n-gram met once in the corpus is only in the text that
+is scored, so it gets the probability it would have without that occurrence. Random
+characters are as unlikely as they should be, however the model was made.
+
 No n-gram is left out. Languages are scored in turn if all their models together are more
 than a task should hold.
 """
@@ -80,7 +84,9 @@ TOGETHER = "*"
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
-    """(of, gram, own, rest): what each n-gram keeps, and what its context hands on.
+    """(of, gram, own, rest, once, others): what each n-gram keeps, and what its context hands on.
+
+    `others` is what the context would hand on if an n-gram seen `once` had not been.
 
     Each count gives up a discount, found from how many n-grams were seen once, twice and
     so on. At most 256 n-grams share a context.
@@ -92,14 +98,21 @@ def _discounted(counts: DataFrame) -> DataFrame:
     ]
     each = counts.groupBy("of").agg(F.array(*discounts).alias("discounts"))
     context = Window.partitionBy("of", F.shiftright("gram", 8))
-    total = F.sum("n").over(context)
+    total, taken = F.sum("n").over(context), F.sum("taken").over(context)
+    others = F.coalesce(F.try_divide(taken - F.col("taken"), (total - F.col("n")).cast("double")), F.lit(1.0))
     return (
         counts.join(F.broadcast(each), "of")
         .withColumn("taken", F.element_at("discounts", F.least("n", F.lit(3)).cast("int")))
-        .select("of", "gram", ((F.col("n") - F.col("taken")) / total).alias("own"), (F.sum("taken").over(context) / total).alias("rest"))
+        .select("of", "gram", ((F.col("n") - F.col("taken")) / total).alias("own"), (taken / total).alias("rest"), (F.col("n") == 1).alias("once"), others.alias("others"))
     )
 
 
+def _probabilities(below: Column, below_without: Column) -> tuple[Column, Column]:
+    """Of an n-gram, from those of the next shorter one: as counted, and without a single occurrence."""
+    p = F.col("own") + F.col("rest") * below
+    return p.alias("p"), F.when(F.col("once"), F.col("others") * below_without).otherwise(p).alias("without")
+
+
 def gram_scores(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """(of, gram, own, every): log probabilities of the last byte of every n-gram in `df`.
 
@@ -114,14 +127,14 @@ def gram_scores(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFr
         orders.append(_discounted(counts))
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
         counts = counts.groupBy("of", shorter.alias("gram")).agg(F.count("*").alias("n"))
-    p = orders.pop().select("of", "gram", (F.col("own") + F.col("rest") / 256).alias("p"))
+    p = orders.pop().select("of", "gram", *_probabilities(F.lit(1 / 256), F.lit(1 / 256)))
     for order in range(2, ORDER + 1):
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
         p = (
-            orders.pop().withColumn("shorter", shorter).join(p.withColumnRenamed("gram", "shorter"), ["of", "shorter"])
-            .select("of", "gram", (F.col("own") + F.col("rest") * F.col("p")).alias("p"))
+            orders.pop().withColumn("shorter", shorter).join(p.toDF("of", "shorter", "below", "below_without"), ["of", "shorter"])
+            .select("of", "gram", *_probabilities(F.col("below"), F.col("below_without")))
         )
-    logs = saved(p.select("of", "gram", F.log("p").alias("own")), "gram-logs")
+    logs = saved(p.select("of", "gram", F.log("without").alias("own")), "gram-logs")
     every = logs.where(F.col("of") == TOGETHER).select("gram", F.col("own").alias("every"))
     return saved(logs.where(F.col("of") != TOGETHER).join(every, "gram"), "gram-scores")
 

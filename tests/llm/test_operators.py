@@ -1,5 +1,6 @@
 """Each operator against a brute-force version, on small made-up rows with odd ones."""
 
+import itertools
 import re
 from collections import Counter
 from itertools import combinations
@@ -108,20 +109,22 @@ def test_every_byte_of_a_small_language_is_modelled(spark, monkeypatch):
     assert all(among[key] == pytest.approx(p) for key, p in alone.items())
 
     def plain(counts, order):
-        """Probabilities by the textbook, order by order."""
+        """Probabilities by the textbook, order by order: as counted, and without a single occurrence."""
         seen = [max(1, sum(n == i for n in counts.values())) for i in (1, 2, 3, 4)]
         y = seen[0] / (seen[0] + 2 * seen[1])
         cut = [min(max(i - (i + 1) * y * seen[i] / seen[i - 1], 0.1), 0.9 * i) for i in (1, 2, 3)]
-        below = plain(Counter(g[1:] for g in counts), order - 1) if order > 1 else {b"": 1 / 256}
+        below = plain(Counter(g[1:] for g in counts), order - 1) if order > 1 else {b"": (1 / 256, 1 / 256)}
         out = {}
         for g, n in counts.items():
             same = [m for h, m in counts.items() if h[:-1] == g[:-1]]
-            rest = sum(cut[min(m, 3) - 1] for m in same)
-            out[g] = (n - cut[min(n, 3) - 1] + rest * below[g[1:]]) / sum(same)
+            rest, (p, without) = sum(cut[min(m, 3) - 1] for m in same), below[g[1:]]
+            p = (n - cut[min(n, 3) - 1] + rest * p) / sum(same)
+            others = (rest - cut[0]) / (sum(same) - 1) if sum(same) > 1 else 1
+            out[g] = (p, others * without if n == 1 else p)
         return out
 
     counts = Counter(int(g).to_bytes(4, "big") for g in perplexity.word_grams(small.encode().split())[0])
-    for gram, p in plain(counts, 4).items():
+    for gram, (_, p) in plain(counts, 4).items():
         assert among["=pl", int.from_bytes(gram, "big")] == pytest.approx(np.log(p))
 
     whole = by_id(quality_rules.judge(df))
@@ -129,6 +132,16 @@ def test_every_byte_of_a_small_language_is_modelled(spark, monkeypatch):
     assert by_id(quality_rules.judge(df)) == whole and len(whole) == 4
 
 
+def test_random_characters_do_not_pass_for_a_language(spark):
+    rng = np.random.default_rng(5)
+    syllables = ["".join(pair) for pair in itertools.product("bdfgklmnprst", "aeiou")]
+    words = ["".join(rng.choice(syllables, rng.integers(1, 4))) for _ in range(2000)]
+    texts = [" ".join(rng.choice(words, 80)) for _ in range(300)]
+    noise = [" ".join("".join(map(chr, rng.integers(low, high, 6))) for _ in range(80)) for low, high in ((0x4E00, 0x9FFF), (0x100, 0xD7FF), (0x21, 0x7E))]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + noise)], "doc_id long, text string, lang string")
+    assert {i for i, row in by_id(quality_rules.judge(df)).items() if not row["kept"]} == {300, 301, 302}
+
+
 def test_repeats_match_brute_force(spark):
     rng = np.random.default_rng(3)
     pieces = ["".join(rng.choice(list("abé "), n)) for n in (49, 50, 51, 120, 300)]
