@@ -9,65 +9,164 @@ enough to reach the similarity at all (position). Pairs that pass are verified o
 
 Among the lines that share a token, each is first compared with the earliest. Only lines
 that this does not remove are compared with the others before them, so a group of copies
-costs its size, not its square. Everything runs as Spark expressions and joins.
+costs its size, not its square.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardlens.llm.packing import packed, packed_schema, unpacked
 from hazardlens.llm.scratch import saved
+from hazardlens.llm.shingles import shingle_sets
 from hazardlens.llm.similar_sets import CROWD, SENT, size_class
 
 WORDS = 5
 SIMILAR = 0.8
 
-#: At the start of every word, that word and the next ones, one blank apart; or all words
-#: of a line that has fewer.
-SHINGLE = (
-    rf"(?<![^\x20])(?=([^\x20]++(?:\x20[^\x20]++){{{WORDS - 1}}}"
-    rf"|(?<=^\x20?)[^\x20]++(?:\x20[^\x20]++){{0,{WORDS - 2}}}(?=\x20?\z)))"
-)
-
 #: Tokens are counted in 2 ** SLOT_BITS slots, by hash.
 SLOT_BITS = 18
+#: Documents whose lines a task hashes at once.
+ROWS = 200
+#: Tokens per task where lines meet by them.
+TASK_TOKENS = 1 << 21
 
-
-def _tokens(line: Column) -> Column:
-    """Distinct shingles of a line as 32-bit hashes.
-
-    Lines are compared on them alone. Only tokens that two similar lines do not share could be
-    mistaken for each other, which happens to one pair in hundreds of millions.
-    """
-    plain = F.when(line.rlike(r"[\t\x0B\f\r]|\x20\x20"), F.regexp_replace(line, r"[\x20\t\x0B\f\r]+", " ")).otherwise(line)
-    shingles = F.regexp_extract_all(plain, F.lit(SHINGLE), 1)
-    return F.array_distinct(F.transform(shingles, lambda shingle: F.shiftright(F.xxhash64(shingle), 32).cast("int")))
+PLACE = "struct<doc_id:long,n:int>"
+#: What a line sends to where it meets others: one of its first tokens, a digest of all of
+#: them, the line's place, its number of tokens, and where the token stands among them.
+ENTRY = {"tokens": np.uint32, "digests": np.uint64, "docs": np.int64, "lines": np.int32, "sizes": np.int32, "ranks": np.int32}
 
 
-def _slot(token: Column) -> Column:
-    return F.shiftrightunsigned(token, 32 - SLOT_BITS)
+def _places(docs: np.ndarray, lines: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(docs, pa.int64()), pa.array(lines, pa.int32())], ["doc_id", "n"])
 
 
-def _commonness(lines: DataFrame) -> Column:
-    """How common the token at hand is, from 0 to 126: a byte for each slot of hashes.
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line with a word: its place, its shingles as 32-bit hashes, and their digest.
 
-    Slots are summed within each task before they are exchanged, and there are never more
-    than 2 ** SLOT_BITS of them, so the result may go to every task.
+    Lines are compared on the hashes alone. Only tokens that two similar lines do not share could
+    be mistaken for each other, which happens to one pair in hundreds of millions.
     """
-    counted = lines.select(F.explode("tokens").alias("token")).groupBy(_slot(F.col("token")).alias("slot")).count().collect()
-    levels = bytearray(1 << SLOT_BITS)
-    for slot, n in counted:
-        levels[slot] = min(int(8 * math.log2(1 + n)), 126)
-    return F.lit(levels)
-
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            rows = batch.slice(start, ROWS)
+            split = [text.split(b"\n") for text in rows["text"].to_pylist()]
+            count = np.array([*map(len, split)])
+            sets = shingle_sets([line for lines in split for line in lines], WORDS, cased=True)
+            docs = np.repeat(rows["doc_id"].to_numpy(), count)
+            lines = np.arange(len(docs)) - np.repeat(np.cumsum(count) - count, count)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sets.hashes)])[sets.bounds]
+            some = np.diff(sets.bounds) > 0
+            tokens = (sets.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            bounds = np.append(sets.bounds[:-1][some], len(tokens)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[some]), pa.array(lines[some].astype(np.int32)), pa.array(np.diff(total)[some].view(np.int64)), pa.ListArray.from_arrays(bounds, tokens)],
+                ["doc_id", "n", "digest", "tokens"],
+            )
+
+
+def _flat(tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of a batch and the number of them in each line."""
+    return tokens.flatten().to_numpy().view(np.uint32), tokens.value_lengths().to_numpy().astype(np.int64)
+
+
+def _slot(tokens: np.ndarray) -> np.ndarray:
+    return tokens >> np.uint32(32 - SLOT_BITS)
+
+
+def _frequencies(hashed: DataFrame) -> np.ndarray:
+    """How many lines hold the tokens of each slot, over the whole corpus."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            total += np.bincount(_slot(_flat(batch["tokens"])[0]), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
+
+    counted = hashed.select("tokens").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(1 << SLOT_BITS, np.int64)
+    often[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    return often
+
+
+def _earliest(groups: list[np.ndarray], docs: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order by `groups`, then by place; where groups start in it; each entry's group."""
+    order = np.lexsort((lines, docs, *groups))
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([g[order][1:] != g[order][:-1] for g in groups])
+    return order, np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _meeting(table: pa.Table) -> pa.Table:
+    """Lines that share a token with others, with the earliest of these; and copies.
+
+    Equal lines have the same first tokens, so they meet here by each of them. All but
+    the earliest are copies, which have no token in the result and meet nobody else.
+    """
+    entries = unpacked(table, ENTRY)
+    known = entries[5] < 0
+    copies = [(entries[2][known], entries[3][known])]
+    tokens, digests, docs, lines, sizes, ranks = (c[~known] for c in entries)
+    order, first, group = _earliest([digests, tokens], docs, lines)
+    head = order[first][group]
+    copy = (docs[order] != docs[head]) | (lines[order] != lines[head])
+    told = order[copy & (ranks[order] == 0)]
+    copies.append((docs[told], lines[told]))
+    tokens, docs, lines, sizes, ranks = (c[order[first]] for c in (tokens, docs, lines, sizes, ranks))
+    order, first, group = _earliest([tokens], docs, lines)
+    count = np.diff(np.append(first, len(order)))[group]
+    met = count > 1
+    head, order, count = order[first][group][met], order[met], count[met]
+    nobody = pa.nulls(sum(len(d) for d, _ in copies))
+    gone = _places(*(np.concatenate(c) for c in zip(*copies, strict=True)))
+    columns = {
+        "token": (pa.array(tokens[order].view(np.int32)), nobody.cast(pa.int32())),
+        "at": (_places(docs[order], lines[order]), gone),
+        "n": (pa.array(sizes[order]), nobody.cast(pa.int32())),
+        "i": (pa.array(ranks[order]), nobody.cast(pa.int32())),
+        "head": (_places(docs[head], lines[head]), gone),
+        "crowded": (pa.array(count > CROWD), nobody.cast(pa.bool_())),
+    }
+    return pa.table({name: pa.chunked_array(parts) for name, parts in columns.items()})
+
+
+def _met(hashed: DataFrame) -> DataFrame:
+    """(token, at, n, i, head, crowded): see `_meeting`."""
+    often = _frequencies(hashed)
+    parts = int(often.sum()) // TASK_TOKENS + 1
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, sizes = _flat(batch["tokens"])
+            digests = batch["digest"].to_numpy().view(np.uint64)
+            docs, lines = (c.to_numpy() for c in batch["at"].flatten())
+            # copies within the batch are told apart at once, so they send one entry each
+            order, first, group = _earliest([digests], docs, lines)
+            head = order[first][group]
+            copy, single = order[(docs[order] != docs[head]) | (lines[order] != lines[head])], np.zeros(len(order), bool)
+            single[order[first]] = True
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            tokens, owner = tokens[single[owner]], owner[single[owner]]
+            order = np.lexsort((often[_slot(tokens)] << 32 | tokens, owner))
+            n = np.where(single, sizes, 0)
+            rank = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            prefix = rank < (sizes - np.ceil(SIMILAR * sizes - 1e-9) + 1)[owner]
+            line, rank = np.append(owner[prefix], copy), np.append(rank[prefix], np.full(len(copy), -1))
+            token = np.append(tokens[order][prefix], np.zeros(len(copy), np.uint32))
+            columns = (token, digests[line], docs[line], lines[line], sizes[line], rank)
+            part = np.where(rank < 0, docs[line], token) % parts
+            yield from packed(part, {name: c.astype(kind) for (name, kind), c in zip(ENTRY.items(), columns, strict=True)}).to_batches()
 
-def _lines(df: DataFrame, text: str) -> DataFrame:
-    """(at, line): every line and its place, which is its document's id and its number there."""
-    numbered = df.select("doc_id", F.posexplode(F.split(F.col(text), "\n")).alias("_n", "line")).where("doc_id IS NOT NULL")
-    return numbered.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("_n").alias("n")).alias("at"), "line")
+    return (
+        hashed.mapInArrow(prefixes, packed_schema(*ENTRY)).groupBy("part")
+        .applyInArrow(_meeting, f"token int, at {PLACE}, n int, i int, head {PLACE}, crowded boolean")
+    )
 
 
 def _overlap(n: Column, m: Column) -> Column:
@@ -98,31 +197,15 @@ def _verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def repeated_lines(df: DataFrame, text: str = "text") -> DataFrame:
     """(at): places of all lines that equal or nearly equal an earlier line."""
-    lines = _lines(df, text)
-    hashed = lines.select("at", F.xxhash64("line").alias("same"), F.xxhash64(F.lit(1), "line").alias("same2"), _tokens(F.col("line")).alias("tokens"))
-    keyed = saved(hashed, "line-tokens").where(F.size("tokens") > 0)
-    first = keyed.groupBy("same", "same2").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
-    copies = keyed.select("at", "same", "same2").join(first.where(F.col("copies") > 1).withColumnRenamed("at", "first"), ["same", "same2"]).where(F.col("at") != F.col("first")).select("at")
-    copies = saved(copies, "line-copies")
-
-    levels = _commonness(keyed)
-
-    def rank(token: Column) -> Column:
-        """The token's place in the order of all tokens: its commonness, then its hash."""
-        level = F.ascii(F.substring(levels, _slot(token) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 32) + token.cast("long")
-
-    n = F.size("tokens")
-    prefix = F.slice(F.array_sort(F.transform("tokens", rank)), F.lit(1), n - F.ceil(SIMILAR * n - 1e-9).cast("int") + 1)
-    prefixes = saved(keyed.join(copies, "at", "left_anti").select("at", n.alias("n"), prefix.alias("prefix")), "line-prefixes")
-    entries = prefixes.select("at", "n", F.posexplode("prefix").alias("i", "token"))
-    heads = entries.groupBy("token").agg(F.min("at").alias("head"), F.count("*").alias("lines")).where(F.col("lines") > 1)
-    shared = entries.join(heads, "token").withColumn("crowded", F.col("lines") > CROWD).drop("lines")
-    shared = saved(shared, "shared-tokens")
+    texts = df.select(F.col("doc_id").cast("long"), F.col(text).cast("binary").alias("text")).dropna()
+    hashed = texts.mapInArrow(_hashed, "doc_id long, n int, digest long, tokens array<int>")
+    hashed = saved(hashed.select(F.struct("doc_id", "n").alias("at"), "digest", "tokens"), "line-tokens")
+    met = saved(_met(hashed), "shared-tokens")
+    copies, shared = met.where("token IS NULL").select("at"), met.where("token IS NOT NULL")
     compared = saved(shared.select("at").distinct(), "compared-places")
     if compared.count() <= SENT:  # beyond that, the join exchanges the tokens of all lines
         compared = F.broadcast(compared)
-    all_tokens = saved(keyed.select("at", "tokens").join(compared, "at", "left_semi"), "compared-lines")
+    all_tokens = saved(hashed.select("at", "tokens").join(compared, "at", "left_semi"), "compared-lines")
 
     a = shared.toDF("token", "at", "n_a", "i_a", "head", "crowded")
     b = shared.drop("head", "crowded").toDF("token", "earlier", "n_b", "i_b")

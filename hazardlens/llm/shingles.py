@@ -1,16 +1,20 @@
 """Sets of word n-grams of many texts at once, as arrays of 64-bit hashes.
 
-Words are runs without white space, compared without regard to the case of A-Z.
+Words are runs without white space, compared without regard to the case of A-Z unless
+asked otherwise.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
 #: Texts are hashed in blocks of so many bytes; a longer text is a block of its own.
-BLOCK = 4 << 20
+#: Arrays of this length are reused by the allocator; fetching larger ones anew each time
+#: takes longer than the work on them.
+BLOCK = 1 << 17
 
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(0).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -23,7 +27,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+@lru_cache(maxsize=2)
+def _block_powers(factor: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * BLOCK, factor, np.uint64)]))
+
+
 def _powers(factor: int, n: int) -> np.ndarray:
+    """The powers of `factor` from 0 to n, computed once for blocks of the usual size."""
+    if n <= 2 * BLOCK:
+        return _block_powers(factor)[: n + 1]
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, factor, np.uint64)]))
 
 
@@ -36,8 +48,9 @@ class ShingleSets:
     lengths: np.ndarray  #: bytes in the shingle's words
 
 
-def _sets(texts: list[bytes], words_each: int) -> tuple[np.ndarray, ...]:
-    flat = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
+def _sets(texts: list[bytes], words_each: int, cased: bool) -> tuple[np.ndarray, ...]:
+    joined = b" ".join([*texts, b""])
+    flat = np.frombuffer(joined if cased else joined.lower(), np.uint8)
     ends_of = np.cumsum([len(t) + 1 for t in texts])
     edges = np.flatnonzero(np.diff(~_SPACE[flat], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
@@ -68,12 +81,12 @@ def _sets(texts: list[bytes], words_each: int) -> tuple[np.ndarray, ...]:
     return np.bincount(owner[new], minlength=len(texts)), hashes[new], lengths[new]
 
 
-def shingle_sets(texts: list[bytes], words_each: int) -> ShingleSets:
+def shingle_sets(texts: list[bytes], words_each: int, cased: bool = False) -> ShingleSets:
     """The set of every text: empty without words, one shingle with fewer than asked."""
     parts, block, size = [], [], 0
     for text in [*texts, None]:
         if block and (text is None or size + len(text) > BLOCK):
-            parts.append(_sets(block, words_each))
+            parts.append(_sets(block, words_each, cased))
             block, size = [], 0
         if text is not None:
             block.append(text)

@@ -1,6 +1,8 @@
 """Each operator against a brute-force version, on small made-up rows with odd ones."""
 
+import glob
 import itertools
+import os
 import re
 from collections import Counter
 from itertools import combinations
@@ -272,3 +274,22 @@ def test_empty_tables(spark):
     none = documents(spark, [])
     for operator in (quality_rules.judge, repeats.remove_repeats, mixing.mix, ngram_join.near_duplicates, line_dedup.remove_repeated_lines, personal_data.find_personal_data):
         assert operator(none).count() == 0
+
+
+def test_lines_that_share_nothing_leave_little_scratch(spark):
+    """Only the tokens themselves are saved for lines that meet no other."""
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = set(glob.glob(f"{folder}/**/*.parquet", recursive=True))
+    texts = [" ".join(f"w{i}x{j}" for j in range(300)) for i in range(400)]
+    assert all(row["n_removed"] == 0 for row in line_dedup.remove_repeated_lines(documents(spark, texts)).collect())
+    written = set(glob.glob(f"{folder}/**/*.parquet", recursive=True)) - before
+    assert sum(map(os.path.getsize, written)) < 5 * 296 * 400
+
+
+def test_copies_within_and_across_tasks_are_removed_once(spark):
+    """The earliest line stays wherever its copies lie; a row given twice does not remove itself."""
+    line = "one two three four five six seven"
+    rows = [(i, f"own line {i}\n{line}") for i in range(60)] + [(0, f"own line 0\n{line}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = {(row["doc_id"], row["n_removed"]) for row in line_dedup.remove_repeated_lines(df).collect()}
+    assert got == {(0, 0), *((i, 1) for i in range(1, 60))}
