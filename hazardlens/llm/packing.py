@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 
 
-def _planes(values: np.ndarray) -> bytes:
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def planes(values: np.ndarray) -> bytes:
+    """The bytes of an array by significance; `unpacked` reads them."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _values(raw: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def packed_schema(*names: str) -> str:
@@ -28,7 +29,7 @@ def packed(key: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
     order = np.argsort(key, kind="stable")
     keys, first = np.unique(key[order], return_index=True)
     ends = np.append(first, len(key))[1:]
-    parts = [[_planes(c[a:b]) for a, b in zip(first, ends, strict=True)] for c in (c[order] for c in columns.values())]
+    parts = [[planes(c[a:b]) for a, b in zip(first, ends, strict=True)] for c in (c[order] for c in columns.values())]
     return pa.table([pa.array(keys.astype(np.int64)), *(pa.array(p, pa.binary()) for p in parts)], names=["part", *columns])
 
 

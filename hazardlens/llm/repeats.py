@@ -27,12 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlens.llm.packing import packed, packed_schema, planes, unpacked
+
 LEAST, GRAM = 50, 20
 SPAN = LEAST - GRAM + 1
 
 #: Bytes of text per task. The number of tasks follows the size of the table.
 TASK_BYTES = 5 << 20
 
+#: Texts a task cuts into stretches at once. Larger arrays would be fetched anew each time.
+ROWS = 500
+
 _LAST = 2**63 - 1
 _TOP = np.uint64(2**64 - 1)
 
@@ -74,37 +79,20 @@ def _flat(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(values), np.uint8), np.cumsum([0, *map(len, values)])
 
 
-def _packed(names: list[str], key: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
-    """One row per value of `key`, holding the bytes of its part of every column."""
-    order = np.argsort(key, kind="stable")
-    keys, first = np.unique(key[order], return_index=True)
-    ends = np.append(first, len(key))[1:]
-    parts = [[c[a:b].tobytes() for a, b in zip(first, ends, strict=True)] for c in (c[order] for c in columns)]
-    return pa.table([pa.array(keys.astype(np.int64)), *(pa.array(p, pa.binary()) for p in parts)], names=["part", *names])
-
-
-def _unpacked(table: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(x for x in table[name].to_pylist() if x), kind) for name, kind in kinds.items()]
-
-
 #: Within a part, 32 bits tell anchors apart well enough: a mix-up costs time, not results.
 STRETCH = {"hashes": np.uint32, "docs": np.int64, "starts": np.int32, "sizes": np.int32}
 SPANS = {"docs": np.int64, "starts": np.int32, "ends": np.int32}
 
 
-def _schema(*names: str) -> str:
-    return ", ".join(["part long", *(f"{name} binary" for name in names)])
-
-
 def _shared(table: pa.Table, parts: int) -> pa.Table:
     """The stretches whose anchor occurs in two documents or more, by document."""
-    columns = _unpacked(table, STRETCH)
+    columns = unpacked(table, STRETCH)
     order = np.argsort(columns[0], kind="stable")
     hashes, docs = columns[0][order], columns[1][order]
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     spread = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
     keep = order[np.repeat(spread, np.diff(np.append(first, len(order))))]
-    return _packed([*STRETCH], columns[1][keep] % parts, [c[keep] for c in columns])
+    return packed(columns[1][keep] % parts, {name: c[keep] for name, c in zip(STRETCH, columns, strict=True)})
 
 
 def suffix_array(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,8 +143,8 @@ def maximal_repeats(text: bytes, suffixes: list[int], ends: list[int]) -> Iterat
 
 def _repeated(table: pa.Table, parts: int) -> pa.Table:
     """Spans that an earlier document holds, from all stretches of some anchors."""
-    done = _unpacked(table, {f"done_{name}": kind for name, kind in SPANS.items()})
-    docs, starts, sizes = _unpacked(table, {name: STRETCH[name] for name in ("docs", "starts", "sizes")})
+    done = unpacked(table, {f"done_{name}": kind for name, kind in SPANS.items()})
+    docs, starts, sizes = unpacked(table, {name: STRETCH[name] for name in ("docs", "starts", "sizes")})
     text = b"".join(x for x in table["text"].to_pylist() if x)
     lengths = sizes + LEAST - 1
     ends = np.cumsum(lengths)
@@ -202,7 +190,7 @@ def _repeated(table: pa.Table, parts: int) -> pa.Table:
             offset, length = np.repeat(offset, times), np.repeat(length, times)
             spans.append((docs[row], starts[row] + offset, starts[row] + offset + length))
     columns = [np.concatenate([d, *c]).astype(d.dtype) for d, *c in zip(done, *spans, strict=True)]
-    return _packed([*SPANS], columns[0] % parts, columns)
+    return packed(columns[0] % parts, dict(zip(SPANS, columns, strict=True)))
 
 
 def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
@@ -222,16 +210,16 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                rows = batch.slice(start, 2000)
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
                 hashes, number, starts, sizes = anchored_stretches(*_flat(rows["text"]))
                 docs = rows["doc_id"].to_numpy()[number]
                 columns = [(hashes >> np.uint64(32)).astype(np.uint32), docs, starts.astype(np.int32), sizes.astype(np.int32)]
-                yield from _packed([*STRETCH], hashes % np.uint64(parts), columns).to_batches()
+                yield from packed(hashes % np.uint64(parts), dict(zip(STRETCH, columns, strict=True))).to_batches()
 
     def cut(texts: pa.Table, chosen: pa.Table) -> pa.Table:
         """The bytes of shared stretches, by anchor; copies here are settled at once."""
-        hashes, docs, starts, sizes = _unpacked(chosen, STRETCH)
+        hashes, docs, starts, sizes = unpacked(chosen, STRETCH)
         held = dict(zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist(), strict=True))
         order = np.argsort(docs, kind="stable")
         seen: dict[bytes, int] = {}
@@ -247,15 +235,15 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
             chosen_ = [i for i, _ in open_[part]]
             settled = np.array(done[part], np.int64).reshape(-1, 3).T
             rows.append((
-                part, *(c[chosen_].tobytes() for c in (docs, starts, sizes)), b"".join(p for _, p in open_[part]),
-                *(c.astype(kind).tobytes() for c, kind in zip(settled, SPANS.values(), strict=True)),
+                part, *(planes(c[chosen_]) for c in (docs, starts, sizes)), b"".join(p for _, p in open_[part]),
+                *(planes(c.astype(kind)) for c, kind in zip(settled, SPANS.values(), strict=True)),
             ))
         names = ["part", "docs", "starts", "sizes", "text", *(f"done_{name}" for name in SPANS)]
         columns = zip(*rows, strict=True) if rows else [()] * len(names)
         return pa.table([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(columns)], names=names)
 
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
-        docs, starts, ends = _unpacked(spans, SPANS)
+        docs, starts, ends = unpacked(spans, SPANS)
         order = np.argsort(docs, kind="stable")
         docs, starts, ends = docs[order], starts[order], ends[order]
         rows = []
@@ -272,13 +260,13 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
 
     by_document, names = texts.groupBy("part"), [*SPANS]
     shared = (
-        texts.select("doc_id", "text").mapInArrow(stretches, _schema(*STRETCH))
-        .groupBy("part").applyInArrow(lambda t: _shared(t, parts), _schema(*STRETCH))
+        texts.select("doc_id", "text").mapInArrow(stretches, packed_schema(*STRETCH))
+        .groupBy("part").applyInArrow(lambda t: _shared(t, parts), packed_schema(*STRETCH))
     )
     pieces = by_document.cogroup(shared.groupBy("part")).applyInArrow(
-        cut, _schema("docs", "starts", "sizes", "text", *(f"done_{name}" for name in names))
+        cut, packed_schema("docs", "starts", "sizes", "text", *(f"done_{name}" for name in names))
     )
-    spans = pieces.groupBy("part").applyInArrow(lambda t: _repeated(t, parts), _schema(*names))
+    spans = pieces.groupBy("part").applyInArrow(lambda t: _repeated(t, parts), packed_schema(*names))
     kept = by_document.cogroup(spans.groupBy("part")).applyInArrow(
         remove, "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
     )

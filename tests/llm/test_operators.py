@@ -8,12 +8,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from hazardlens.llm import byte_bpe, licenses, line_dedup, mixing, neighbours, ngram_join
-from hazardlens.llm import perplexity, personal_data, quality_rules, repeats, token_counts
+from hazardlens.llm import packing, perplexity, personal_data, quality_rules, repeats, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_tokens string"
 VOICE = "the quick brown fox jumps over a lazy dog while seven wizards quietly mix blue potions near an old stone bridge"
@@ -293,3 +294,17 @@ def test_copies_within_and_across_tasks_are_removed_once(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
     got = {(row["doc_id"], row["n_removed"]) for row in line_dedup.remove_repeated_lines(df).collect()}
     assert got == {(0, 0), *((i, 1) for i in range(1, 60))}
+
+
+def test_packed_stretches_compress_to_few_bytes():
+    """Ids, places and lengths cost little beside the hashes, and come back as they were."""
+    rng = np.random.default_rng(1)
+    bounds = np.arange(0, 600_001, 3000)
+    hashes, text, starts, sizes = repeats.anchored_stretches(rng.integers(97, 123, 600_000).astype(np.uint8), bounds)
+    columns = [(hashes >> np.uint64(32)).astype(np.uint32), 7_000_000 + text * 37, starts.astype(np.int32), sizes.astype(np.int32)]
+    table = packing.packed(text % 3, dict(zip(repeats.STRETCH, columns, strict=True)))
+    raw = b"".join(value for name in repeats.STRETCH for value in table[name].to_pylist())
+    assert len(pa.compress(raw, codec="lz4_raw", asbytes=True)) < 9 * len(hashes)
+    order = np.argsort(text % 3, kind="stable")
+    for before, after in zip(columns, packing.unpacked(table, repeats.STRETCH), strict=True):
+        assert np.array_equal(before[order], after)
