climate_change_report: put only the values near the median in order

Symptom: the report shuffled 175 MB for 0.18 million station readings, most of it in finding the median slope.
Evidence: yearly slopes were exchanged five times: three times to count equal values, once to order all of them and once to join slice totals.
Fix: equal values are counted in one exchange, slice totals tell which slices hold the median, and only those slices are ordered.
Effect: at 1 GB of input CPU 1104 -> 864 s, shuffle 1.81 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3223 -> 2679 s, shuffle 6.43 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.67 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 877 -> 747 s, shuffle 1.34 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -49,7 +49,8 @@ def climate_change_report(changes: DataFrame) -> DataFrame:
     """
     signs = F.aggregate("pairs", F.lit(0.0), lambda total, pair: total + F.signum(pair["change"]))
     sums = changes.groupBy(*KEY).agg(F.sum(F.size("pairs")).alias("pairs"), F.sum(signs).cast("long").alias("score"), F.sum("variance").alias("variance"))
-    slopes = changes.select(*KEY, F.inline("pairs")).select(*KEY, (F.col("change") / F.col("years")).alias("value"))
+    named = changes.where("region_code IS NOT NULL AND series IS NOT NULL")  # as the join below asks, so the values are exchanged once
+    slopes = named.select(*KEY, F.inline("pairs")).select(*KEY, (F.col("change") / F.col("years")).alias("value"))
     medians = quantiles(slopes, KEY, [0.5]).select(*KEY, F.col("quantiles")[0].alias("slope_per_year"))
 
     def test(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -89,6 +89,22 @@ def test_trend_compares_a_station_with_itself_only(spark):
     assert tuple(found[34, "rainfall"])[2:] == (0, None, 0, 1.0, "none") and len(found) == 10
 
 
+def test_slopes_are_exchanged_once_by_value(spark):
+    pair = "pairs array<struct<change: double, years: int>>"
+    rows = [(33, "rainfall", [(1.0, 1), (4.0, 2), (9.0, 3)], 3.0), (33, "rainfall", [(0.0, 1)], 1.0), (34, "rainfall", [], 0.0), (None, "rainfall", [(1.0, 1)], 1.0)]
+    changes = spark.createDataFrame(rows, f"region_code int, series string, {pair}, variance double")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        report = climate_change_report(changes)
+        plan = report._jdf.queryExecution().executedPlan().toString().splitlines()
+        found = {r["region_code"]: (r["pairs"], r["slope_per_year"]) for r in report.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert found == {33: (4, 1.5), 34: (0, None), None: (1, None)}
+    assert len([x for x in plan if "Exchange hashpartitioning(" in x and "value#" in x and "Reused" not in x]) == 1
+
+
 def test_poisson_fit_is_at_the_minimum(spark):
     rng = np.random.default_rng(3)
     x = np.column_stack([rng.normal(27, 2, 120), rng.normal(80, 5, 120), np.full(120, 3.0), rng.gamma(2, 100, 120)])
