@@ -10,6 +10,7 @@ from hazardlens.operators.alerts import first_reports, merge_first_reports, risk
 from hazardlens.operators.climate_effects import hazard_climate_effects
 from hazardlens.operators.climate_map import estimate_region_climate
 from hazardlens.operators.climate_trends import climate_change_report, yearly_changes
+from hazardlens.operators.incidents import latest_reports
 from hazardlens.operators.nowcast import nowcast_event_counts
 from hazardlens.operators.priorities import mitigation_priorities
 from hazardlens.operators.versions import incident_history
@@ -43,6 +44,17 @@ def test_history_has_a_version_per_change(spark):
     assert [r["valid_to"] for r in rows[:3]] == [rows[1]["valid_from"], rows[2]["valid_from"], None]
 
 
+def test_current_reports_are_picked_by_one_copy_of_each(spark):
+    reports = events(spark, [
+        (1, "Banjir", "A", "MEI", at(5, 3)), (1, "Longsor", "B", "MEI", None), (1, "Banjir", None, "MEI", at(5, 3)), (1, "Banjir", None, "MEI", at(5, 3)),
+        (2, "Longsor", "A", None, None), (2, "Banjir", "B", None, None), (None, None, None, None, at(5)), (None, "Banjir", None, None, at(4)),
+    ])
+    current = latest_reports(reports)
+    rows = {r["incident_no"]: (r["hazard_type"], r["region_name"], r["report_count"]) for r in current.collect()}
+    assert rows == {1: ("Banjir", None, 4), 2: ("Banjir", "B", 2), None: (None, None, 2)}
+    assert "min_by(" not in current._jdf.queryExecution().executedPlan().toString()  # it carries a report and its order
+
+
 def test_nowcast_adds_what_older_months_gained_later(spark):
     # October: two known at once and two a month later, so November's counts should double
     reports = [(i, "Banjir", "A", "OKTOBER", at(10 + i // 2, 20)) for i in range(4)] + [(9, "Banjir", "A", "DESEMBER", at(12, 5))]
