nowcast_event_counts: leave out the narrative text of reports

Symptom: the nowcast shuffled 283 MB for an event log of 0.11 GB, although it returns only counts.
Evidence: 266 MB came from picking current reports; each row carried its narrative, which no count uses.
Fix: the narrative is not read. It is the last column to break a tie between reports, so region and month of the current report stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 374 s, shuffle 3.65 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.35 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 436 -> 237 MB; at 6 GB of input CPU 2304 -> 1182 s, shuffle 21.61 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 2.09 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 579 -> 388 s, shuffle 3.61 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.35 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 436 -> 236 MB.

@@ -24,6 +24,7 @@ def nowcast_event_counts(reports: DataFrame, as_of: dt.date = dt.date(2025, 1, 1
     `as_of` is the start of a month in UTC; later reports, and those without a time, are not seen.
     """
     seen = reports.where(F.col("reported_at") < F.lit(dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc)))
+    seen = seen.withColumn("chronology", F.lit(None).cast("string"))  # the last to break ties, so no count depends on it
     placed = latest_reports(seen, also={"first_reported": F.min("reported_at")}).withColumn("period", month_start("event_year", month_number("month_raw")))
     placed = placed.where((F.col("period") < F.lit(as_of)) & F.col("region_code").isNotNull())
     reported = F.date_from_unix_date(F.floor(F.unix_micros("first_reported") / 86_400_000_000).cast("int"))  # in UTC

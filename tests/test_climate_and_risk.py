@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazardlens.operators.alerts import first_reports, merge_first_reports, risk_alerts
 from hazardlens.operators.climate_effects import hazard_climate_effects
@@ -65,6 +66,14 @@ def test_nowcast_adds_what_older_months_gained_later(spark):
     assert set(rows) == {10, 12}
 
 
+def test_nowcast_reads_no_narratives(spark, tmp_path):
+    reports = events(spark, [(1, "Banjir", "A", "MEI", at(5, 3)), (1, "Banjir", "A", "MEI", at(5, 3)), (2, None, None, "MEI", at(6, 3)), (None, "Banjir", "A", "MEI", at(5, 3))])
+    reports.withColumn("chronology", F.when(F.rand(1) < 0.5, F.uuid())).write.parquet(f"{tmp_path}/reports")
+    counts = nowcast_event_counts(spark.read.parquet(f"{tmp_path}/reports"))
+    assert "chronology#" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert [(r["region_code"], r["period"].month, r["reported"]) for r in counts.collect()] == [(1, 5, 3)]
+
+
 def test_alerts_do_not_depend_on_the_order_of_arrival(spark):
     reports = [(i, "Banjir", "Kota A", "MEI", at(5, i + 1)) for i in range(6)] + [(0, "Banjir", "A", "MEI", at(6, 1)), (7, "Banjir", "A", "MEI", None)]
     whole = risk_alerts(first_reports(events(spark, reports)), medium=2, high=6).orderBy("reached_at").collect()
