nowcast_event_counts: merge reports of an incident once, not twice

Symptom: the nowcast read 293 MB of exchanged rows after writing 155 MB.
Evidence: monthly counts are used twice, for the counts and for how they grow; each use had a filter of its own, so reports were read from the exchange and merged for each.
Fix: the growth of each month is joined by an outer join and an outer explode, which add no filters; both uses read the same monthly counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 374 s, shuffle 3.65 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.35 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 436 -> 237 MB; at 6 GB of input CPU 2304 -> 1182 s, shuffle 21.61 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 2.09 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 579 -> 388 s, shuffle 3.61 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.35 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 436 -> 236 MB.

@@ -32,15 +32,18 @@ def nowcast_event_counts(reports: DataFrame, as_of: dt.date = dt.date(2025, 1, 1
     age = F.lit(as_of.year * 12 + as_of.month - 1) - _months(F.col("period"))
     cells = placed.groupBy("region_code", "period", age.alias("age"), delay.alias("delay")).agg(F.count("*").alias("n"))
 
+    # The cells are used twice. Explode and join are outer, though every age has a growth: inner ones
+    # add a filter to one use only, and reports would then be merged for each use.
+
     # growth from waiting j months to waiting one more, from months old enough to have seen both
-    waits = cells.groupBy("age", "delay").agg(F.sum("n").alias("n")).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("age"))))
+    waits = cells.groupBy("age", "delay").agg(F.sum("n").alias("n")).withColumn("j", F.explode_outer(F.sequence(F.lit(0), F.col("age"))))
     by_then, one_later = (F.sum(F.when((F.col("age") > F.col("j")) & (F.col("delay") <= F.col("j") + more), F.col("n"))) for more in (0, 1))
     growth = waits.groupBy("j").agg(F.coalesce(one_later / by_then, F.lit(1.0)).alias("growth"))
     to_come = F.product("growth").over(Window.orderBy(F.desc("j")).rowsBetween(Window.unboundedPreceding, 0))
     growth = growth.select(F.col("j").alias("age"), to_come.alias("to_come"))
 
     counts = cells.groupBy("region_code", "period", "age").agg(F.sum("n").alias("reported"))
-    return counts.join(growth, "age").select(
+    return counts.join(growth, "age", "left").select(
         "region_code", "period", "reported", (1 / F.col("to_come")).alias("completeness"), (F.col("reported") * F.col("to_come")).alias("expected")
     )
 

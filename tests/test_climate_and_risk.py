@@ -74,6 +74,13 @@ def test_nowcast_reads_no_narratives(spark, tmp_path):
     assert [(r["region_code"], r["period"].month, r["reported"]) for r in counts.collect()] == [(1, 5, 3)]
 
 
+def test_nowcast_merges_reports_once(spark):
+    counts = nowcast_event_counts(events(spark, [(1, "Banjir", "A", "MEI", at(5, 3)), (2, "Banjir", "A", "JUNI", at(7, 3))]))
+    assert sorted((r["period"].month, r["reported"], r["expected"]) for r in counts.collect()) == [(5, 1, 1.0), (6, 1, 1.0)]
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len([x for x in plan.splitlines() if "SortAggregate" in x and "partial_min" not in x]) == 1
+
+
 def test_alerts_do_not_depend_on_the_order_of_arrival(spark):
     reports = [(i, "Banjir", "Kota A", "MEI", at(5, i + 1)) for i in range(6)] + [(0, "Banjir", "A", "MEI", at(6, 1)), (7, "Banjir", "A", "MEI", None)]
     whole = risk_alerts(first_reports(events(spark, reports)), medium=2, high=6).orderBy("reached_at").collect()
